@@ -84,15 +84,31 @@ def ensure_table(
 def register_parquet_table(spark: SparkSession, name: str, path: str) -> None:
     """Point catalog table ``name`` at existing Parquet data (an external table).
 
-    An existing registration is moved to the new path; no data is copied,
-    written or removed.
+    An earlier external registration of the name is dropped first, which
+    removes no files; a managed table of that name is an error.
     """
     ensure_database(spark, name)
     if table_exists(spark, name):
-        spark.sql(f"ALTER TABLE {quoted_table(name)} SET LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {quoted_table(name)}")
-    else:
-        spark.catalog.createTable(quoted_table(name), path=path, source="parquet")
+        kind = spark.catalog.getTable(quoted_table(name)).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{name} is a {kind} table; refusing to re-register it")
+        spark.sql(f"DROP TABLE {quoted_table(name)}")
+    spark.catalog.createTable(quoted_table(name), path=path, source="parquet")
+
+
+def save_as_external_table(df: DataFrame, name: str, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` to ``path`` and register it as external table ``name`` (replacing a registration)."""
+    spark = df.sparkSession
+    ensure_database(spark, name)
+    if table_exists(spark, name):
+        kind = spark.catalog.getTable(quoted_table(name)).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{name} is a {kind} table; refusing to replace it")
+        spark.sql(f"DROP TABLE {quoted_table(name)}")
+    writer = df.write.mode("overwrite").format("parquet").option("path", path)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(quoted_table(name))
 
 
 def overwrite_partitioned(df: DataFrame, name: str, partition_by: str) -> None:
