@@ -10,6 +10,8 @@ extract and are counted by the source coverage report.
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,13 +56,18 @@ def lookback_rows(
     )
 
 
-def _same_location(a: str, b: str) -> bool:
-    def norm(p: str) -> str:
-        p = p[len("file:"):] if p.startswith("file:") else p
-        return p.rstrip("/")
+def _location_key(path: str) -> tuple[str, str, str]:
+    parts = urlsplit(path)
+    scheme = parts.scheme or "file"
+    return scheme, parts.netloc, posixpath.normpath(parts.path or "/")
+
 
-    a, b = norm(a), norm(b)
-    return a == b or a.startswith(b + "/") or b.startswith(a + "/")
+def _same_location(a: str, b: str) -> bool:
+    """True when one location is, or lies inside, the other (``/x`` equals ``file:///x``)."""
+    (sa, na, pa), (sb, nb, pb) = _location_key(a), _location_key(b)
+    if (sa, na) != (sb, nb):
+        return False
+    return pa == pb or pa.startswith(pb.rstrip("/") + "/") or pb.startswith(pa.rstrip("/") + "/")
 
 
 def lookback_extract(
