@@ -46,7 +46,7 @@ def daily_distinct_approx(
     ts: str = "event_ts",
     party: str = "party_id",
     feature: str = "feature_name",
-    rsd: float = 0.01,
+    rsd: float = 0.02,
 ) -> DataFrame:
     """Like :func:`daily_distinct` with HyperLogLog++ estimates (relative std. error ``rsd``)."""
     return (

@@ -10,15 +10,13 @@ extract and are counted by the source coverage report.
 from __future__ import annotations
 
 import datetime as dt
-import posixpath
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch.functions.dates import days_before, leading_date, month_start, to_date_value
 from tablewatch.operators.profile import date_coverage
-from tablewatch.sources.catalog import replace_external_table, table_scan
+from tablewatch.sources.catalog import location_contains, replace_external_table, table_scan
 
 
 def _timestamp_literal(run_ts: dt.datetime | str):
@@ -56,20 +54,6 @@ def lookback_rows(
     )
 
 
-def _location_key(path: str) -> tuple[str, str, str]:
-    parts = urlsplit(path)
-    scheme = parts.scheme or "file"
-    return scheme, parts.netloc, posixpath.normpath(parts.path or "/")
-
-
-def _same_location(a: str, b: str) -> bool:
-    """True when one location is, or lies inside, the other (``/x`` equals ``file:///x``)."""
-    (sa, na, pa), (sb, nb, pb) = _location_key(a), _location_key(b)
-    if (sa, na) != (sb, nb):
-        return False
-    return pa == pb or pa.startswith(pb.rstrip("/") + "/") or pb.startswith(pa.rstrip("/") + "/")
-
-
 def lookback_extract(
     spark: SparkSession,
     source: DataFrame,
@@ -86,7 +70,7 @@ def lookback_extract(
     Returns the saved table, so a rerun returns exactly what was written.
     """
     for f in source.inputFiles():
-        if _same_location(f, target_path):
+        if location_contains(target_path, f) or location_contains(f, target_path):
             raise ValueError(f"target {target_path!r} would overwrite the source file {f!r}")
     rows = lookback_rows(source, as_of, days_lookback, run_ts)
     replace_external_table(rows, target_table, target_path)

@@ -10,7 +10,9 @@ overwrite is not atomic for concurrent readers.
 
 from __future__ import annotations
 
+import posixpath
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -92,6 +94,8 @@ def register_parquet_table(spark: SparkSession, name: str, path: str) -> None:
         kind = spark.catalog.getTable(quoted_table(name)).tableType
         if kind != "EXTERNAL":
             raise ValueError(f"{name} is a {kind} table; refusing to re-register it")
+        if same_location(table_location(spark, name) or "", path):
+            return
         spark.sql(f"DROP TABLE {quoted_table(name)}")
     spark.catalog.createTable(quoted_table(name), path=path, source="parquet")
 
@@ -111,6 +115,22 @@ def save_as_external_table(df: DataFrame, name: str, path: str, partition_by: li
     writer.saveAsTable(quoted_table(name))
 
 
+def _location_key(path: str) -> tuple[str, str, str]:
+    parts = urlsplit(path)
+    return parts.scheme or "file", parts.netloc, posixpath.normpath(parts.path or "/")
+
+
+def same_location(a: str, b: str) -> bool:
+    """Whether two paths name the same place (``/x`` equals ``file:///x``)."""
+    return bool(a) and bool(b) and _location_key(a) == _location_key(b)
+
+
+def location_contains(outer: str, inner: str) -> bool:
+    """Whether ``inner`` is ``outer`` or lies inside it."""
+    (so, no, po), (si, ni, pi) = _location_key(outer), _location_key(inner)
+    return (so, no) == (si, ni) and (pi == po or pi.startswith(po.rstrip("/") + "/"))
+
+
 def overwrite_partitioned(df: DataFrame, name: str, partition_by: str) -> None:
     """Replace a partitioned table's whole contents, keeping its location.
 
