@@ -65,3 +65,39 @@ def status_report(report: DataFrame, status_text, border_colour, text_colour) ->
         "status_banner", status_banner(border_colour, text_colour, F.col("report_status"))
     )
     return move_column_last(with_banner, "report_status")
+
+
+# Status levels of a trend row and the banner colours (border, text) used for each.
+STATUS_COLOURS = {
+    "ok": ("#5cb85c", "#3c763d"),
+    "new": ("#5bc0de", "#31708f"),
+    "stale": ("#f0ad4e", "#8a6d3b"),
+    "outage": ("#d9534f", "#a94442"),
+    "drop": ("#d9534f", "#a94442"),
+    "spike": ("#f0ad4e", "#8a6d3b"),
+}
+
+
+def volume_status(report: DataFrame, low_percent: float = 50.0, high_percent: float = 200.0) -> DataFrame:
+    """Derive a status per trend row and attach a matching banner, status last.
+
+    ``stale``: no count on the report day; ``outage``: a count of 0; ``new``: no
+    baseline yet; ``drop`` / ``spike``: the percentage of the baseline is below
+    ``low_percent`` or above ``high_percent``; otherwise ``ok``.
+    """
+    count, pct, base = F.col("record_count"), F.col("percent_of_average"), F.col("latest_7_day_avg")
+    status = (
+        F.when(count.isNull(), F.lit("stale"))
+        .when(count == 0, F.lit("outage"))
+        .when(base.isNull() | (base == 0), F.lit("new"))
+        .when(pct < F.lit(low_percent), F.lit("drop"))
+        .when(pct > F.lit(high_percent), F.lit("spike"))
+        .otherwise(F.lit("ok"))
+    )
+    border = F.col("_status_colours")[0]
+    text = F.col("_status_colours")[1]
+    colours = F.create_map(
+        *[x for name, (b, t) in STATUS_COLOURS.items() for x in (F.lit(name), F.array(F.lit(b), F.lit(t)))]
+    )
+    staged = report.withColumn("report_status", status).withColumn("_status_colours", colours[F.col("report_status")])
+    return status_report(staged, F.col("report_status"), border, text).drop("_status_colours")

@@ -147,7 +147,8 @@ def trend_report(
     if baseline == "peak":
         base_col = F.col("peak_7_day_avg")
     else:
-        base_col = F.when(on_day, F.col("trailing_7_day_avg"))
+        # the report row's own average; for a stale series, that of its newest row
+        base_col = F.col("trailing_7_day_avg")
     start_col = F.col("first_count_date") if age == "oldest" else F.col("last_count_date")
 
     cols = [

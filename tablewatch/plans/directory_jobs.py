@@ -181,6 +181,12 @@ def status_report(
     return report.status_report(rows, status_text, border_colour, text_colour)
 
 
+def volume_status_report(spark: SparkSession, data_dir: str, as_of=DAY_MONITOR_AS_OF) -> DataFrame:
+    """Trend rows, stale tables included, each with a derived status and a matching banner."""
+    rows = trend.volume_trend_report(read_table(spark, data_dir, "count_history"), as_of, include_stale=True)
+    return report.volume_status(rows)
+
+
 # ---- rule history -------------------------------------------------------------------------
 
 

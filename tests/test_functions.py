@@ -146,3 +146,22 @@ def test_report_head_order_and_limit(spark):
     assert len(head) == 100
     assert head[0]["record_count"] is None and head[1]["record_count"] == 0
     assert head[-1]["table_name"] == "t098"
+
+
+def test_volume_status_levels(spark):
+    rows = [
+        ("s", "ok", 100, 100.0, 100.0),
+        ("s", "stale", None, 10.0, None),
+        ("s", "outage", 0, 10.0, 0.0),
+        ("s", "new", 5, None, None),
+        ("s", "drop", 10, 100.0, 10.0),
+        ("s", "spike", 500, 100.0, 500.0),
+    ]
+    df = spark.createDataFrame(
+        rows, "schema_name string, table_name string, record_count long, latest_7_day_avg double, percent_of_average double"
+    )
+    out = report.volume_status(df)
+    assert out.columns[-2:] == ["status_banner", "report_status"]
+    got = {r["table_name"]: r for r in out.collect()}
+    assert {k: v["report_status"] for k, v in got.items()} == {k: k for k in got}
+    assert report.STATUS_COLOURS["drop"][0] in got["drop"]["status_banner"]
