@@ -4,7 +4,7 @@ Each function takes a SparkSession and the directory, reads the tables it
 needs (``<directory>/<table>.parquet``) with their declared schemas, and runs
 one job with the data set's own run dates as defaults.  Jobs that address
 tables by name first register the directory's files in the session catalog:
-this data set's own tables under schema ``lake``, the shared reference tables
+this data set's own tables under schema ``lake``, the shared tables
 under ``shared``.  Jobs that write put their output in a new folder under the
 cluster's shared checkpoint directory unless told otherwise.
 """
@@ -47,7 +47,7 @@ STATUS_TEXT = "Volume <low> & late"
 STATUS_BORDER = "#d9534f"
 STATUS_COLOUR = "#a94442"
 
-# Tables of this data set (schema ``lake``) and the shared reference tables (schema ``shared``).
+# Tables of this data set (schema ``lake``) and the shared tables (schema ``shared``).
 LAKE_TABLES = (
     "watch_registry",
     "rule_set",
