@@ -114,7 +114,7 @@ def trend_report(
 
     ``baseline="peak"`` reports the series' largest trailing average in its
     whole history (the monitors' long-standing definition); ``"latest"`` the
-    report row's own trailing average.  ``days_since_last_count`` counts from
+    report row's own trailing average (for a stale series, its newest row's).  ``days_since_last_count`` counts from
     ``as_of`` back to the series' earliest row (``age="oldest"``) or newest row
     (``age="newest"``).  With ``include_stale`` every series that has history
     but no row on the report day gets one row with a NULL count; the age then
