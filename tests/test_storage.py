@@ -182,3 +182,19 @@ def test_quarantine_and_coverage(spark, workdir):
     assert sorted(r["sale_id"] for r in bad) == [5, 6, 7]
     cov = extract.source_date_coverage(source).collect()[0]
     assert tuple(cov) == (dt.date(2023, 8, 7), dt.date(2024, 2, 5), 8, 5, 3)
+
+
+def test_sync_registry_validates_before_writing(spark, tables, workdir):
+    target = f"{tables}.registry_bad"
+    bad = entries(spark, tables, ["clicks"]).unionByName(
+        spark.createDataFrame([(tables, "clicks", "other", None)], REGISTRY_SCHEMA)
+    )
+    with pytest.raises(registry.RegistryError):
+        registry.sync_registry(spark, bad, target, AS_OF, f"{workdir}/reg_bad")
+    assert not spark.catalog.tableExists(target)
+
+
+def test_condition_column_matches_without_case(spark, tables):
+    reg = spark.createDataFrame([(tables, "clicks", "T", None)], REGISTRY_SCHEMA)
+    got = day_monitor.daily_volume_snapshot(spark, reg, AS_OF).collect()
+    assert [r["record_count"] for r in got] == [2]
