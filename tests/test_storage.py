@@ -198,3 +198,13 @@ def test_condition_column_matches_without_case(spark, tables):
     reg = spark.createDataFrame([(tables, "clicks", "T", None)], REGISTRY_SCHEMA)
     got = day_monitor.daily_volume_snapshot(spark, reg, AS_OF).collect()
     assert [r["record_count"] for r in got] == [2]
+
+
+def test_extract_rejects_source_location_in_any_spelling(spark, db, workdir):
+    src_path = f"{workdir}/sales_src"
+    sales(spark).write.parquet(src_path)
+    source = spark.read.schema(SALE_EVENTS_SCHEMA).parquet(src_path)
+    for target in (f"file://{src_path}", f"{src_path}/", f"{workdir}"):
+        with pytest.raises(ValueError):
+            extract.lookback_extract(spark, source, f"{db}.bad_extract", target, AS_OF, 180, "2024-02-04 00:00:00")
+    assert spark.read.parquet(src_path).count() == 8
