@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The split pattern always cuts before a space between two characters that are not white space.
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
-REMEMBERED = 400_000
-BATCH_CHARS = 1 << 20
+#: Words whose ids a worker remembers, at about 200 bytes each.
+REMEMBERED = 1_500_000
 
 
 class ByteBpe:

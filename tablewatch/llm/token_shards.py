@@ -2,7 +2,8 @@
 
 ``write_shards`` sorts documents by doc_id over many tasks.  Each task writes one shard:
 
-- ``<name>.ids``: the ids of its documents in order, little-endian unsigned 32-bit, nothing else;
+- ``<name>.ids``: the ids of its documents in order, little-endian, nothing else; 16 bits each if
+  the vocabulary allows, else 32;
 - ``<name>.idx``: for each document its fingerprint, first id and number of ids, where a
   minimal perfect hash of the doc_id gives the place of the entry.
 
@@ -32,14 +33,18 @@ MANIFEST = "shard string, first_key bigint, last_key bigint, documents bigint, i
 READ_IDS = 1 << 20
 
 
+def id_type(tokenizer: Tokenizer) -> str:
+    return "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+
+
 class _Words(dict):
     """Ids of words met before, so that the library encodes a frequent word once."""
 
     def __init__(self, tokenizer: Tokenizer, lead: str):
-        self.tokenizer, self.lead = tokenizer, lead
+        self.tokenizer, self.lead, self.kind = tokenizer, lead, id_type(tokenizer)
 
     def __missing__(self, word: str) -> bytes:
-        packed = np.asarray(self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids, "<u4").tobytes()
+        packed = np.asarray(self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids, self.kind).tobytes()
         if len(word) < 64:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -60,7 +65,7 @@ def encode_text(text: str, tokenizer_file: str) -> bytes:
     return first_words[first] + b"".join(map(later_words.__getitem__, later))
 
 
-def _index(keys: list[int | None], lengths: list[int]) -> bytes:
+def _index(keys: list[int | None], lengths: list[int], kind: str) -> bytes:
     """Entries in slot order; later rows of a repeated key and rows without a key follow after the slots."""
     starts = np.cumsum([0, *lengths])[:-1]
     known = np.asarray([key is not None for key in keys], bool)
@@ -73,7 +78,7 @@ def _index(keys: list[int | None], lengths: list[int]) -> bytes:
     order[first.sum() :] = np.flatnonzero(~first)
     file = io.BytesIO()
     np.savez(
-        file, sizes=table.sizes, bits=np.packbits(table.bits), slots=first.sum(), known=known[order],
+        file, sizes=table.sizes, bits=np.packbits(table.bits), slots=first.sum(), kind=kind, known=known[order],
         fingerprints=prints[order], starts=starts[order], lengths=np.asarray(lengths, np.int64)[order],
     )
     return file.getvalue()
@@ -87,7 +92,8 @@ def write_shards(documents: DataFrame, folder: str, tokenizer_file: str, end_id:
     among themselves; keyed access gives one of them.  Other columns are ignored, and an
     empty table gives a manifest without shards.
     """
-    end = np.asarray([end_id], "<u4").tobytes()
+    kind = id_type(Tokenizer.from_file(tokenizer_file))
+    end = np.asarray([end_id], kind).tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = f"shard-{uuid.uuid4().hex}"
@@ -102,12 +108,12 @@ def write_shards(documents: DataFrame, folder: str, tokenizer_file: str, end_id:
             for key, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids = encode_text(text.as_py() or "", tokenizer_file) + end
                 keys.append(key.as_py())
-                lengths.append(len(ids) // 4)
+                lengths.append(len(ids) // len(end))
                 out.write(ids)
         if out is not None:
             out.close()
             with store.open_output_stream(f"{path}.idx") as index:
-                index.write(_index(keys, lengths))
+                index.write(_index(keys, lengths, kind))
             row = {"shard": name, "first_key": keys[0], "last_key": keys[-1], "documents": len(keys), "ids": sum(lengths)}
             yield pa.RecordBatch.from_pylist([row], schema=pa.schema([("shard", pa.string()), *((n, pa.int64()) for n in list(row)[1:])]))
 
@@ -121,6 +127,7 @@ def _open(folder: str, shard: str):
     with store.open_input_file(f"{path}.idx") as file:
         index = dict(np.load(io.BytesIO(file.read())))
     bits = np.unpackbits(index["bits"], count=int(index["sizes"].sum())).astype(bool)
+    index["kind"] = np.dtype(str(index["kind"]))
     return store.open_input_file(f"{path}.ids"), index, PerfectHash(index["sizes"], bits)
 
 
@@ -133,13 +140,14 @@ def read_document(spark: SparkSession, folder: str, doc_id: int) -> np.ndarray |
             wanted = fingerprint(np.asarray([doc_id]))
             slot = int(table.slots(wanted)[0])
             if slot >= 0 and index["fingerprints"][slot] == wanted[0]:
-                ids.seek(4 * int(index["starts"][slot]))
-                return np.frombuffer(ids.read(4 * int(index["lengths"][slot])), "<u4")
+                size = index["kind"].itemsize
+                ids.seek(size * int(index["starts"][slot]))
+                return np.frombuffer(ids.read(size * int(index["lengths"][slot])), index["kind"])
     return None
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents of a folder: doc_id, start (ids of all documents before it), n_tokens, ids (as stored)."""
+    """All documents of a folder: doc_id, start (ids of all documents before it), n_tokens, ids (32 bits each)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,13 +156,14 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
                 order = np.argsort(index["starts"])
                 keys, lengths = key_of(index["fingerprints"])[order], index["lengths"][order]
                 starts, known = index["starts"][order], index["known"][order]
+                wide = lambda n: np.frombuffer(file.read(index["kind"].itemsize * int(n)), index["kind"]).astype("<u4").tobytes()
                 with file:
                     groups = np.flatnonzero(np.diff(starts // READ_IDS, prepend=-1))
                     for a, b in zip(groups, [*groups[1:], len(keys)]):
                         yield pa.RecordBatch.from_arrays(
                             [
                                 pa.array(keys[a:b], mask=~known[a:b]), pa.array(starts[a:b] + shard["before"]),
-                                pa.array(lengths[a:b]), pa.array([file.read(4 * int(n)) for n in lengths[a:b]], pa.binary()),
+                                pa.array(lengths[a:b]), pa.array([wide(n) for n in lengths[a:b]], pa.binary()),
                             ],
                             ["doc_id", "start", "n_tokens", "ids"],
                         )
