@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -28,7 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: The split pattern always cuts before a space between two characters that are not white space.
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
 #: Words whose ids a worker remembers, at about 200 bytes each.
-REMEMBERED = 1_500_000
+REMEMBERED = 500_000
+END_MARKS = "!$%&*#,.:;?"
 
 
 class ByteBpe:
@@ -58,6 +59,8 @@ class ByteBpe:
         """Whether two neighbouring tokens stay as they are when their bytes are merged; remembered."""
         if (known := self._apart.get((left, right))) is None:
             wanted = [self.entries[right]] if left is None else [self.entries[left], self.entries[right]]
+            if len(self._apart) >= REMEMBERED:
+                self._apart.clear()
             known = self._apart[left, right] = self.merge("".join(wanted)) == wanted
         return known
 
@@ -96,15 +99,22 @@ class ByteBpe:
         return path
 
 
-class _Words(dict):
-    """Encoded ids (little-endian, 32 bits) of words met before, a space included for all but first words."""
+class WordMemory(dict):
+    """Packed ids of words met before; ``lead`` is what stands before a word in its text.
 
-    def __init__(self, coder: ByteBpe, pattern: str, lead: str):
-        self.coder, self.pattern, self.lead = coder, regex.compile(pattern), lead
+    The split pattern cuts between a letter or digit and the marks at the end of a word,
+    so a word and its marks are looked up apart.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], lead: str):
+        self.encode, self.lead = encode, lead
+        self.marks = lru_cache(maxsize=1 << 12)(encode)
 
     def __missing__(self, word: str) -> bytes:
-        ids = [i for piece in self.pattern.findall(self.lead + word) for i in self.coder.encode_piece(piece.encode().decode("latin-1"))]
-        packed = np.asarray(ids, "<i4").tobytes()
+        stem = word.rstrip(END_MARKS)
+        if len(stem) < len(word) and stem[-1:].isalnum():
+            return self[stem] + self.marks(word[len(stem) :])
+        packed = self.encode(self.lead + word)
         if len(word) < 64:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -112,6 +122,12 @@ class _Words(dict):
         return packed
 
 
+def encode_words(text: str, first_words: WordMemory, later_words: WordMemory) -> bytes:
+    """The packed ids of a text, word by word."""
+    first, *later = WORD_BREAK.split(text)
+    return first_words[first] + b"".join(map(later_words.__getitem__, later))
+
+
 class TextCoder:
     """Encodes whole texts with a rank file and a split pattern, and decodes ids."""
 
@@ -119,13 +135,18 @@ class TextCoder:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.coder = ByteBpe(ranks)
-        self.first, self.later = _Words(self.coder, pattern, ""), _Words(self.coder, pattern, " ")
+        self.pattern = regex.compile(pattern)
+        self.words = WordMemory(self.encode_part, ""), WordMemory(self.encode_part, " ")
         self.tokens = {rank: token for token, rank in ranks.items()}
 
-    def encode(self, text: str) -> bytes:
+    def encode_part(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers."""
-        first, *later = WORD_BREAK.split(text)
-        return self.first[first] + b"".join(map(self.later.__getitem__, later))
+        ids = [i for piece in self.pattern.findall(text) for i in self.coder.encode_piece(piece.encode().decode("latin-1"))]
+        return np.asarray(ids, "<i4").tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """As ``encode_part``, remembering words."""
+        return encode_words(text, *self.words)
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))

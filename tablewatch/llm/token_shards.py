@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablewatch.llm.byte_bpe import REMEMBERED, WORD_BREAK
+from tablewatch.llm.byte_bpe import WordMemory, encode_words
 from tablewatch.llm.perfect_hash import PerfectHash, fingerprint, key_of
 
 MANIFEST = "shard string, first_key bigint, last_key bigint, documents bigint, ids bigint"
@@ -37,32 +37,20 @@ def id_type(tokenizer: Tokenizer) -> str:
     return "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
 
-class _Words(dict):
-    """Ids of words met before, so that the library encodes a frequent word once."""
-
-    def __init__(self, tokenizer: Tokenizer, lead: str):
-        self.tokenizer, self.lead, self.kind = tokenizer, lead, id_type(tokenizer)
-
-    def __missing__(self, word: str) -> bytes:
-        packed = np.asarray(self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids, self.kind).tobytes()
-        if len(word) < 64:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = packed
-        return packed
-
-
 @lru_cache(maxsize=2)
-def _words(path: str) -> tuple[_Words, _Words]:
+def _words(path: str) -> tuple[WordMemory, WordMemory]:
     tokenizer = Tokenizer.from_file(path)
-    return _Words(tokenizer, ""), _Words(tokenizer, " ")
+    kind = id_type(tokenizer)
+
+    def encode(text: str) -> bytes:
+        return np.asarray(tokenizer.encode(text, add_special_tokens=False).ids, kind).tobytes()
+
+    return WordMemory(encode, ""), WordMemory(encode, " ")
 
 
 def encode_text(text: str, tokenizer_file: str) -> bytes:
-    """Ids of a text by a byte-level BPE tokenizer, which cuts before a space between two words."""
-    first_words, later_words = _words(tokenizer_file)
-    first, *later = WORD_BREAK.split(text)
-    return first_words[first] + b"".join(map(later_words.__getitem__, later))
+    """Packed ids of a text by a byte-level BPE tokenizer, which cuts before a space between two words."""
+    return encode_words(text, *_words(tokenizer_file))
 
 
 def _index(keys: list[int | None], lengths: list[int], kind: str) -> bytes:
