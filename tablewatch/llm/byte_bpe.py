@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -28,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: The split pattern always cuts before a space between two characters that are not white space.
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
 #: Words whose ids a worker remembers, at about 200 bytes each.
-REMEMBERED = 500_000
+REMEMBERED = 750_000
 END_MARKS = "!$%&*#,.:;?"
 
 
@@ -142,7 +143,7 @@ class TextCoder:
     def encode_part(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers."""
         ids = [i for piece in self.pattern.findall(text) for i in self.coder.encode_piece(piece.encode().decode("latin-1"))]
-        return np.asarray(ids, "<i4").tobytes()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """As ``encode_part``, remembering words."""

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import io
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -40,10 +41,10 @@ def id_type(tokenizer: Tokenizer) -> str:
 @lru_cache(maxsize=2)
 def _words(path: str) -> tuple[WordMemory, WordMemory]:
     tokenizer = Tokenizer.from_file(path)
-    kind = id_type(tokenizer)
+    kind = np.dtype(id_type(tokenizer)).char
 
     def encode(text: str) -> bytes:
-        return np.asarray(tokenizer.encode(text, add_special_tokens=False).ids, kind).tobytes()
+        return array(kind, tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     return WordMemory(encode, ""), WordMemory(encode, " ")
 
