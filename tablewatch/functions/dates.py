@@ -91,6 +91,8 @@ def in_days(col: Column, data_type: T.DataType, first: dt.date | str, last: dt.d
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
         after = last + dt.timedelta(days=1)
         return (col >= _day_start(first, data_type)) & (col < _day_start(after, data_type))
+    if not isinstance(data_type, T.StringType):
+        raise TypeError(f"a {data_type.simpleString()} column holds no dates")
     return leading_date(col).between(F.lit(first), F.lit(last))
 
 

@@ -25,9 +25,9 @@ WITH report AS (
     WHERE count_date = DATE '${report_day}'
 )
 SELECT report.*,
-    '<div class="status-banner" style="border-left: 4px solid ' || replace(replace(replace(replace(replace(${border}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'), '''', '&#39;')
-    || '; padding: 12px; margin-bottom: 20px; border-radius: 4px;"><strong>Status:</strong> <span style="color: '
-    || replace(replace(replace(replace(replace(${colour}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'), '''', '&#39;') || '; font-weight: bold;">' || replace(replace(replace(replace(replace(${text}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'), '''', '&#39;') || '</span></div>' AS status_banner,
+    '<p class="table-status" role="status"><mark style="color:' || replace(replace(replace(replace(replace(${colour}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'), '''', '&#39;')
+    || ';background:none;border:1px dashed ' || replace(replace(replace(replace(replace(${border}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'), '''', '&#39;')
+    || '">' || replace(replace(replace(replace(replace(${text}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'), '''', '&#39;') || '</mark></p>' AS status_banner,
     ${text} AS report_status
 FROM report
 ORDER BY schema_name, table_name

@@ -39,9 +39,9 @@ WITH report AS (
 )
 SELECT schema_name, table_name, record_count, latest_7_day_avg, percent_of_average,
     days_since_last_count, condition_date,
-    '<div class="status-banner" style="border-left: 4px solid ' || CASE report_status WHEN 'ok' THEN '#5cb85c' WHEN 'new' THEN '#5bc0de' WHEN 'stale' THEN '#f0ad4e' WHEN 'outage' THEN '#d9534f' WHEN 'drop' THEN '#d9534f' WHEN 'spike' THEN '#f0ad4e' END
-    || '; padding: 12px; margin-bottom: 20px; border-radius: 4px;"><strong>Status:</strong> <span style="color: '
-    || CASE report_status WHEN 'ok' THEN '#3c763d' WHEN 'new' THEN '#31708f' WHEN 'stale' THEN '#8a6d3b' WHEN 'outage' THEN '#a94442' WHEN 'drop' THEN '#a94442' WHEN 'spike' THEN '#8a6d3b' END || '; font-weight: bold;">' || report_status || '</span></div>' AS status_banner,
+    '<p class="table-status" role="status"><mark style="color:' || CASE report_status WHEN 'ok' THEN '#3c763d' WHEN 'new' THEN '#31708f' WHEN 'stale' THEN '#8a6d3b' WHEN 'outage' THEN '#a94442' WHEN 'drop' THEN '#a94442' WHEN 'spike' THEN '#8a6d3b' END
+    || ';background:none;border:1px dashed ' || CASE report_status WHEN 'ok' THEN '#5cb85c' WHEN 'new' THEN '#5bc0de' WHEN 'stale' THEN '#f0ad4e' WHEN 'outage' THEN '#d9534f' WHEN 'drop' THEN '#d9534f' WHEN 'spike' THEN '#f0ad4e' END
+    || '">' || report_status || '</mark></p>' AS status_banner,
     report_status
 FROM flagged
 ORDER BY schema_name, table_name

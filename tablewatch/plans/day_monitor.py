@@ -34,6 +34,7 @@ from tablewatch.plans.registry import (
     sync_registry,
 )
 from tablewatch.sources.catalog import (
+    shared_scratch_dir,
     append_partitioned,
     ensure_table,
     refresh_stats,
@@ -138,9 +139,12 @@ def backfill_day_counts(
     Each table with a missing day is scanned once for the whole range and
     grouped by day; the expected (entry, day) grid comes from ``sequence``
     rather than a join, and days without rows get 0.  Returns the rows
-    appended; a rerun over the same range appends nothing.
+    appended; a rerun over the same range, or a range that ends before it
+    starts, appends nothing.
     """
     first, last = to_date_value(start_date), to_date_value(end_date)
+    if first > last:
+        return spark.createDataFrame([], COUNT_HISTORY_SCHEMA)
     entries = registry_entries(registry)
     check_entries(spark, entries)
     history = ensure_history_table(spark, history_table, location)
@@ -148,7 +152,8 @@ def backfill_day_counts(
     expected = entries_frame(spark, entries).withColumn(
         "count_date", F.explode(F.sequence(F.lit(first), F.lit(last)))
     )
-    have = history.where(F.col("count_date").between(F.lit(first), F.lit(last))).select(*keys)
+    in_months = F.col("month").between(f"{first:%Y-%m}", f"{last:%Y-%m}")
+    have = history.where(in_months & F.col("count_date").between(F.lit(first), F.lit(last))).select(*keys)
     missing = expected.join(have, keys, "left_anti").checkpoint(eager=True)
     todo = sorted(Entry(*r) for r in missing.select(*ENTRY_COLUMNS).distinct().collect())
     if not todo:
@@ -188,8 +193,9 @@ def day_monitor_run(
 ) -> DataFrame:
     """Sync the registry, record yesterday's counts, then report each table against its baseline.
 
-    Validation (entries, tables, columns) happens before anything is written.
+    Validation (entries, tables, columns, the shared folder) happens before anything is written.
     """
+    shared_scratch_dir(spark)
     valid = registry_entries(entries)
     check_entries(spark, valid)
     registry = sync_registry(spark, entries, registry_table, as_of, registry_location)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewatch.functions.dates import days_before, leading_date, month_start, to_date_value
 from tablewatch.operators.profile import date_coverage
-from tablewatch.sources.catalog import location_contains, replace_external_table, table_scan
+from tablewatch.sources.catalog import refuse_source, replace_external_table, table_location, table_scan
 
 
 def _timestamp_literal(run_ts: dt.datetime | str):
@@ -56,7 +56,7 @@ def lookback_rows(
 
 def lookback_extract(
     spark: SparkSession,
-    source: DataFrame,
+    source: DataFrame | str,
     target_table: str,
     target_path: str,
     as_of: dt.date | str,
@@ -65,13 +65,15 @@ def lookback_extract(
 ) -> DataFrame:
     """Extract the last ``days_lookback`` days of sales and replace the target table.
 
-    The target is written unpartitioned at ``target_path``; a target that is
-    (or lies inside) the source is rejected before anything is dropped.
+    ``source`` is a DataFrame or the name of a catalog table.  The target is written
+    unpartitioned at ``target_path``; a target path, or an existing target table, that
+    is (or lies inside) the source is rejected before anything is dropped.
     Returns the saved table, so a rerun returns exactly what was written.
     """
-    for f in source.inputFiles():
-        if location_contains(target_path, f) or location_contains(f, target_path):
-            raise ValueError(f"target {target_path!r} would overwrite the source file {f!r}")
+    if isinstance(source, str):
+        source = table_scan(spark, source)
+    for path in filter(None, (target_path, table_location(spark, target_table))):
+        refuse_source(source, path)
     rows = lookback_rows(source, as_of, days_lookback, run_ts)
     replace_external_table(rows, target_table, target_path)
     return table_scan(spark, target_table)
@@ -79,7 +81,7 @@ def lookback_extract(
 
 def extract_with_coverage(
     spark: SparkSession,
-    source: DataFrame,
+    source: DataFrame | str,
     target_table: str,
     target_path: str,
     as_of: dt.date | str,
@@ -99,7 +101,11 @@ def undated_rows(source: DataFrame, date_column: str = "event_date") -> DataFram
 def extract_quarantine(
     spark: SparkSession, source: DataFrame, quarantine_path: str, date_column: str = "event_date"
 ) -> DataFrame:
-    """Write the rows without a readable date beside the extract and return them as saved."""
+    """Write the rows without a readable date beside the extract and return them as saved.
+
+    A quarantine that would overwrite the source is rejected before anything is written.
+    """
+    refuse_source(source, quarantine_path)
     undated_rows(source, date_column).write.mode("overwrite").parquet(quarantine_path)
     return spark.read.schema(source.schema).parquet(quarantine_path)
 

@@ -18,9 +18,12 @@ from pyspark.sql import types as T
 
 from tablewatch.functions.dates import to_date_value
 from tablewatch.sources.catalog import (
+    drop_registration,
     ensure_table,
     overwrite_partitioned,
+    same_location,
     table_exists,
+    table_location,
     table_scan,
 )
 from tablewatch.sources.schemas import REGISTRY_SCHEMA
@@ -101,6 +104,8 @@ def sync_registry(
     """
     day = to_date_value(as_of)
     valid = registry_entries(entries)
+    if location and not same_location(table_location(spark, registry_table) or location, location):
+        drop_registration(spark, registry_table)
     ensure_table(spark, registry_table, REGISTRY_SCHEMA, ["last_updated"], location)
     stamped = spark.createDataFrame([(*e, day) for e in valid], REGISTRY_SCHEMA)
     overwrite_partitioned(stamped.coalesce(1), registry_table, "last_updated")
@@ -131,7 +136,8 @@ def registry_table_check(spark: SparkSession, registry: DataFrame) -> DataFrame:
 
 def pending_frame(entries: DataFrame, history: DataFrame, count_date: dt.date) -> DataFrame:
     """Entries without a history row for ``count_date`` (a left anti-join on the table key)."""
-    done = history.where(F.col("count_date") == F.lit(count_date)).select("schema_name", "table_name")
+    on_day = (F.col("month") == f"{count_date:%Y-%m}") & (F.col("count_date") == F.lit(count_date))
+    done = history.where(on_day).select("schema_name", "table_name")
     return entries.join(done, ["schema_name", "table_name"], "left_anti")
 
 

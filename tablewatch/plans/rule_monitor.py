@@ -119,11 +119,13 @@ def record_rule_snapshot(
     """
     day = to_date_value(as_of)
     rules = validated_rules(rule_set)
+    _profile_frames(spark, rules, day)  # fails on a missing table or column before anything is written
     ensure_table(spark, history_table, RULE_HISTORY_SCHEMA, ["month"], location)
     history = table_scan(spark, history_table)
     done = {
         (r["schema_name"], r["table_name"])
-        for r in history.where(F.col("count_date") == F.lit(day))
+        for r in history.where((F.col("month") == f"{day:%Y-%m}") & (F.col("count_date") == F.lit(day)))
+        .where(F.col("table_name").isin([rule[1] for rule in rules]))
         .select("schema_name", "table_name")
         .distinct()
         .collect()

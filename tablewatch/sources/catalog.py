@@ -14,6 +14,7 @@ import posixpath
 import uuid
 from urllib.parse import urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -51,10 +52,14 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
         return
     ddl = f"CREATE DATABASE IF NOT EXISTS {quote_identifier(schema)}"
     if location:
-        ddl += f" LOCATION '{location}'"
+        ddl += f" LOCATION {_quoted_text(location)}"
     spark.sql(ddl)
 
 
+def _quoted_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _ddl_columns(schema: T.StructType) -> str:
     return ", ".join(f"{quote_identifier(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -66,7 +71,7 @@ def ensure_table(
     partition_by: list[str] | None = None,
     location: str | None = None,
 ) -> bool:
-    """Create an empty, typed Parquet table (and its database) if absent.
+    """Create a typed Parquet table (and its database) if absent, with the partitions its location holds.
 
     An existing table is left exactly as it is.  Returns True when the table
     was created.
@@ -78,8 +83,20 @@ def ensure_table(
     if partition_by:
         ddl += " PARTITIONED BY (" + ", ".join(quote_identifier(c) for c in partition_by) + ")"
     if location:
-        ddl += f" LOCATION '{location}'"
+        ddl += f" LOCATION {_quoted_text(location)}"
     spark.sql(ddl)
+    if partition_by and location and _path_exists(spark, location, schema):
+        spark.catalog.recoverPartitions(quoted_table(name))
+    return True
+
+
+def _path_exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    try:
+        spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
     return True
 
 
@@ -95,6 +112,7 @@ def register_parquet_table(spark: SparkSession, name: str, path: str) -> None:
         if kind != "EXTERNAL":
             raise ValueError(f"{name} is a {kind} table; refusing to re-register it")
         if same_location(table_location(spark, name) or "", path):
+            spark.catalog.refreshTable(quoted_table(name))  # files may have come since
             return
         spark.sql(f"DROP TABLE {quoted_table(name)}")
     spark.catalog.createTable(quoted_table(name), path=path, source="parquet")
@@ -138,7 +156,7 @@ def overwrite_partitioned(df: DataFrame, name: str, partition_by: str) -> None:
     says, because the table is rewritten rather than inserted into.
     """
     location = table_location(df.sparkSession, name)
-    writer = df.write.mode("overwrite").format("parquet").partitionBy(partition_by)
+    writer = df.write.mode("overwrite").format("parquet").partitionBy(partition_by).option("partitionOverwriteMode", "static")
     if location:
         writer = writer.option("path", location)
     writer.saveAsTable(quoted_table(name))
@@ -167,13 +185,32 @@ def table_location(spark: SparkSession, name: str) -> str | None:
 
 
 def replace_external_table(df: DataFrame, name: str, path: str) -> None:
-    """Replace an unpartitioned external Parquet table at ``path`` with ``df``."""
+    """Replace an unpartitioned external Parquet table at ``path`` with ``df``.
+
+    A managed table of that name is an error, as dropping it would delete its files.
+    """
     spark = df.sparkSession
     ensure_database(spark, name)
-    spark.sql(f"DROP TABLE IF EXISTS {quoted_table(name)}")
+    drop_registration(spark, name)
     df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(quoted_table(name))
 
 
+def drop_registration(spark: SparkSession, name: str) -> None:
+    """Forget an external table, which removes no files; refuse any other kind."""
+    if table_exists(spark, name):
+        kind = spark.catalog.getTable(quoted_table(name)).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{name} is a {kind} table; refusing to drop it")
+        spark.sql(f"DROP TABLE {quoted_table(name)}")
+
+
+def refuse_source(source: DataFrame, path: str) -> None:
+    """Fail if writing to ``path`` would overwrite files that ``source`` reads."""
+    for file in source.inputFiles():
+        if location_contains(path, file) or location_contains(file, path):
+            raise ValueError(f"{path!r} would overwrite the source file {file!r}")
+
+
 def refresh_stats(spark: SparkSession, name: str) -> None:
     """Recompute a table's row count and size for the optimizer."""
     spark.sql(f"ANALYZE TABLE {quoted_table(name)} COMPUTE STATISTICS")

@@ -50,13 +50,15 @@ def activity_stream(
     schema: T.StructType = ACTIVITY_LOG_SCHEMA,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Activity files under ``source_dir`` as a stream, optionally only names matching ``file_pattern``."""
+    """Activity files under ``source_dir`` as a stream.
+
+    ``file_pattern`` keeps the files, or folders of part files, whose name matches it.
+    """
     reader = spark.readStream.schema(schema)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    # braces make a plain name a pattern too, so that a single file can be streamed
+    return reader.parquet(f"{source_dir}/{{{file_pattern}}}" if file_pattern else source_dir)
 
 
 def daily_distinct_updates(activity: DataFrame, ts: str = "event_ts") -> DataFrame:
@@ -144,7 +146,9 @@ def read_result(spark: SparkSession, output_path: str, schema: T.StructType) ->
     """The result table as it stands, columns in schema order (empty before the first write)."""
     try:
         return spark.read.schema(schema).parquet(output_path).select(*schema.fieldNames())
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
