@@ -158,18 +158,14 @@ def _coder(path: str, pattern: str) -> TextCoder:
     return TextCoder(path, pattern)
 
 
-def encode(text: Column, rank_file: str, pattern: str = SPLIT_PATTERN) -> Column:
-    """Token ids (array<int>) of a text column; a null text has none."""
+def _encoded(coder: TextCoder, texts: pa.Array) -> pa.ListArray:
+    packed = [coder.encode(text.as_py() or "") for text in texts]
+    ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), "<i4"))
 
-    @F.arrow_udf("array<int>")
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = _coder(rank_file, pattern)
-        for texts in batches:
-            packed = [coder.encode(text.as_py() or "") for text in texts]
-            ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), "<i4"))
 
-    return encoded(text)
+def _decoded(coder: TextCoder, lists: pa.ListArray) -> pa.Array:
+    return pa.array([coder.decode(ids.values.to_numpy()) if ids.is_valid else b"" for ids in lists], pa.binary())
 
 
 def decode(ids: Column, rank_file: str, pattern: str = SPLIT_PATTERN) -> Column:
@@ -179,21 +175,35 @@ def decode(ids: Column, rank_file: str, pattern: str = SPLIT_PATTERN) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(rank_file, pattern)
         for lists in batches:
-            yield pa.array([coder.decode(x.values.to_numpy()) if x.is_valid else b"" for x in lists], pa.binary())
+            yield _decoded(coder, lists)
 
     return decoded(ids)
 
 
+def encode(text: Column, rank_file: str, pattern: str = SPLIT_PATTERN) -> Column:
+    """Struct of a text column's token ids and the bytes they decode to; a null text has none.
+
+    Both come from one function, so that a task needs one Python worker, not two.
+    """
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = _coder(rank_file, pattern)
+        for texts in batches:
+            ids = _encoded(coder, texts)
+            yield pa.StructArray.from_arrays([ids, _decoded(coder, ids)], ["ids", "decoded"])
+
+    return encoded(text)
+
+
 def encode_documents(documents: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """One row per document: doc_id, ids, n_tokens, decoded (the bytes that the ids give back).
 
     A null or empty text has no ids and decodes to no bytes.  Repeated rows are encoded
     each, other columns are ignored, and an empty table gives an empty result.
     """
-    with_ids = documents.select("doc_id", encode(F.col("text"), rank_file, pattern).alias("ids"))
-    return with_ids.select(
-        "doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), decode(F.col("ids"), rank_file, pattern).alias("decoded")
-    )
+    coded = documents.select("doc_id", encode(F.col("text"), rank_file, pattern).alias("coded"))
+    return coded.select("doc_id", "coded.ids", F.size("coded.ids").cast("bigint").alias("n_tokens"), "coded.decoded")
 
 
 def token_digests(documents: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:

@@ -68,6 +68,8 @@ def test_byte_bpe_round_trip_and_merges(documents, no_documents):
     for n, text in enumerate(texts()):
         assert found[n].ids == library.encode(text or "", add_special_tokens=False).ids
         assert found[n].decoded == (text or "").encode()
+    again = byte_bpe.encode_documents(documents, tokenizer("byte_bpe_50k.tiktoken"))
+    assert again.where(byte_bpe.decode(F.col("ids"), tokenizer("byte_bpe_50k.tiktoken")) != F.col("decoded")).isEmpty()
     assert byte_bpe.token_digests(no_documents, tokenizer("byte_bpe_50k.tiktoken")).count() == 0
 
 
