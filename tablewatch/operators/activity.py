@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewatch.functions.dates import day_spine, to_date_value
+from tablewatch.functions.dates import day_spine, in_days, to_date_value
 
 MEASURES = ("unique_party_count", "unique_feature_count")
+# Text before the value in the caption of each measure's peak.
+CAPTIONS = {"unique_party_count": "Max Party IDs: ", "unique_feature_count": "Max Features: "}
 
 
 def _dated(activity: DataFrame, ts: str) -> DataFrame:
@@ -71,30 +73,19 @@ def activity_trend(
 
     Days without events get counts of 0.  ``party_peak`` and ``feature_peak``
     are true on exactly one day each: the largest count, the earliest day on
-    ties.  The peak days come from a global aggregate used as a scalar
-    subquery, so no row is ever gathered into a single partition.
+    ties.  The log is read once; peaks are found among the daily rows, whose
+    number is that of the days in the range.
     """
     first, last = to_date_value(start_date), to_date_value(end_date)
-    window = activity.where(
-        (F.col(ts) >= F.lit(f"{first.isoformat()} 00:00:00").cast("timestamp_ntz"))
-        & (F.col(ts) < F.lit(f"{(last + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz"))
-    )
-    counts = daily_distinct(window, ts, party, feature)
+    counts = daily_distinct(activity.where(in_days(F.col(ts), activity.schema[ts].dataType, first, last)), ts, party, feature)
     days = day_spine(activity.sparkSession, first, last, "date")
     filled = days.join(counts, "date", "left").select(
         "date",
         F.coalesce(F.col("unique_party_count"), F.lit(0)).cast("bigint").alias("unique_party_count"),
         F.coalesce(F.col("unique_feature_count"), F.lit(0)).cast("bigint").alias("unique_feature_count"),
     )
-    peaks = filled.agg(
-        *[F.min_by(F.col("date"), F.struct(-F.col(m), F.col("date"))).alias(m) for m in MEASURES]
-    )
-    return filled.select(
-        "date",
-        *MEASURES,
-        F.coalesce(F.col("date") == peaks.select(MEASURES[0]).scalar(), F.lit(False)).alias("party_peak"),
-        F.coalesce(F.col("date") == peaks.select(MEASURES[1]).scalar(), F.lit(False)).alias("feature_peak"),
-    )
+    peaks = [F.row_number().over(Window.orderBy(F.desc(m), "date")) == 1 for m in MEASURES]
+    return filled.select("date", *MEASURES, peaks[0].alias("party_peak"), peaks[1].alias("feature_peak"))
 
 
 def series_peaks(trend: DataFrame, measures=MEASURES, date: str = "date") -> DataFrame:
@@ -106,6 +97,64 @@ def series_peaks(trend: DataFrame, measures=MEASURES, date: str = "date") -> Dat
     )
 
 
+def peak_captions(trend: DataFrame) -> DataFrame:
+    """The caption a chart prints at the peak of each daily series, such as ``Max Features: 12``."""
+    text = F.create_map(*[F.lit(x) for pair in CAPTIONS.items() for x in pair])[F.col("measure")]
+    return series_peaks(trend).select("measure", "peak_date", F.concat(text, F.col("peak_value").cast("string")).alias("caption"))
+
+
+def trailing_week(
+    activity: DataFrame,
+    start_date: dt.date | str,
+    end_date: dt.date | str,
+    ts: str = "event_ts",
+    party: str = "party_id",
+    feature: str = "feature_name",
+) -> DataFrame:
+    """Distinct parties and features over the seven days up to each day of a range.
+
+    A value seen on a day counts for that day and the next six, or until it is seen again.
+    So each (day, value) pair adds one where its stretch begins and takes one off where it
+    ends, and the counts are running totals over the days; no row is copied to seven days.
+    Rows of the six days before ``start_date`` take part, and days without events get 0.
+    """
+    first, last = to_date_value(start_date), to_date_value(end_date)
+    early = first - dt.timedelta(days=6)
+    seen = (
+        activity.where(in_days(F.col(ts), activity.schema[ts].dataType, early, last))
+        .select(
+            F.to_date(F.col(ts)).alias("day"),
+            F.explode(
+                F.array(
+                    F.struct(F.lit("party").alias("kind"), F.col(party).cast("string").alias("value")),
+                    F.struct(F.lit("feature").alias("kind"), F.col(feature).cast("string").alias("value")),
+                )
+            ).alias("seen"),
+        )
+        .select("day", "seen.kind", "seen.value")
+        .where(F.col("value").isNotNull())
+        .distinct()
+    )
+    again = F.lead("day").over(Window.partitionBy("kind", "value").orderBy("day"))
+    stretches = seen.select("kind", "day", F.least(F.date_add("day", 7), again).alias("until"))
+    changes = (
+        stretches.select("kind", F.explode(F.array(F.struct(F.col("day").alias("date"), F.lit(1).alias("step")), F.struct(F.col("until").alias("date"), F.lit(-1).alias("step")))).alias("change"))
+        .groupBy("change.date")
+        .agg(*[F.sum(F.when(F.col("kind") == kind, F.col("change.step")).otherwise(0)).alias(kind) for kind in ("party", "feature")])
+    )
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        day_spine(activity.sparkSession, early, last, "date")
+        .join(changes, "date", "left")
+        .select(
+            "date",
+            F.coalesce(F.sum("party").over(so_far), F.lit(0)).alias("weekly_party_count"),
+            F.coalesce(F.sum("feature").over(so_far), F.lit(0)).alias("weekly_feature_count"),
+        )
+        .where(F.col("date") >= F.lit(first))
+    )
+
+
 def late_arrival_audit(activity: DataFrame, ts: str = "event_ts", loaded: str = "ingested_at") -> DataFrame:
     """Per event day, how many rows were loaded the same day, the next day, later or earlier.
 

@@ -5,12 +5,10 @@ A history holds one row per monitored table (a *series*, keyed by
 count on the report day with a trailing baseline: the mean of the up to seven
 rows before each row, rounded to 2 decimals.
 
-All per-series work is expressed as window functions over one partitioning of
-the history by series key, so a report costs one scan and one shuffle; the
-peak baseline, the first and last dates and the report row are read off the
-same sorted partition instead of a self-join.  Series are small (one row a day)
-while their number grows with the data, which is what the hash partitioning
-spreads across tasks.
+A series may hold a large share of all rows, for example after many reruns, so no
+window spans the raw rows of a whole series.  Trailing averages over rows are taken per
+series and month, with the last rows of earlier months carried in; averages over days,
+peaks and dates come from aggregates that Spark combines before the shuffle.
 """
 
 from __future__ import annotations
@@ -20,41 +18,52 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewatch.functions.columns import percent_of_average, round_two
+from tablewatch.functions.columns import percent_of_average
 from tablewatch.functions.dates import to_date_value
 
 SERIES_KEYS = ("schema_name", "table_name")
 TRAILING_ROWS = 7
 
 
-def _order_columns(value: str, date: str, extra: tuple[str, ...]) -> list[Column]:
-    return [F.col(date), F.col(value), *[F.col(c) for c in extra]]
+def _last(values: Column, length: int) -> Column:
+    return F.slice(values, F.greatest(F.size(values) - (length - 1), F.lit(1)), length)
 
 
-def trailing_window(
-    keys=SERIES_KEYS,
-    date: str = "count_date",
-    value: str = "record_count",
-    frame: str = "rows",
-    length: int = TRAILING_ROWS,
-    tie_breakers: tuple[str, ...] = (),
-):
-    """Window over the ``length`` rows (or calendar days) before each row.
-
-    ``frame="rows"`` orders a series by date, then value, and takes the rows
-    just before the current one; repeated rows count separately, so gaps
-    stretch the window.  ``frame="days"`` takes every row dated 1 to
-    ``length`` calendar days earlier, so gaps shrink it.
-    """
-    if frame == "rows":
-        order = _order_columns(value, date, tie_breakers)
-        return Window.partitionBy(*keys).orderBy(*order).rowsBetween(-length, -1)
-    if frame == "days":
-        return Window.partitionBy(*keys).orderBy(F.unix_date(F.col(date))).rangeBetween(-length, -1)
-    raise ValueError(f"frame must be 'rows' or 'days', not {frame!r}")
+def _row_averages(history: DataFrame, keys, date: str, value: str, length: int, order, digits: int, name: str) -> DataFrame:
+    chunk = [*keys, "_month"]
+    rows = history.withColumn("_month", F.trunc(date, "month"))
+    newest_first = Window.partitionBy(*chunk).orderBy(*[F.desc(c) for c in order])
+    tails = (
+        rows.select(*chunk, F.col(value).cast("double").alias("_value"), F.row_number().over(newest_first).alias("_place"))
+        .where(F.col("_place") <= length)
+        .groupBy(*chunk)
+        .agg(F.sort_array(F.collect_list(F.struct((-F.col("_place")).alias("place"), "_value"))).alias("_tail"))
+    )
+    # every month holds a row at least, so as many months as rows are enough
+    months_before = Window.partitionBy(*keys).orderBy("_month").rowsBetween(-length, -1)
+    carried = tails.select(*chunk, F.flatten(F.collect_list(F.col("_tail._value")).over(months_before)).alias("_carried"))
+
+    in_month = Window.partitionBy(*chunk).orderBy(*order)
+    own = F.flatten(F.collect_list(F.array(F.col(value).cast("double"))).over(in_month.rowsBetween(-length, -1)))
+    known = F.filter("_recent", lambda x: x.isNotNull())
+    average = F.try_divide(F.aggregate(known, F.lit(0.0), lambda total, x: total + x), F.size(known))
+    return (
+        rows.join(carried, chunk)
+        .withColumn("_recent", _last(F.concat("_carried", own), length))
+        .withColumn("_place", F.row_number().over(in_month))
+        .select(*history.columns, "_place", F.round(average, digits).alias(name))
+    )
+
 
+def _day_averages(history: DataFrame, keys, date: str, value: str, length: int, digits: int, name: str) -> DataFrame:
+    per_day = history.groupBy(*keys, date).agg(F.sum(F.col(value).cast("double")).alias("_sum"), F.count(value).alias("_rows"))
+    days_before = Window.partitionBy(*keys).orderBy(F.unix_date(F.col(date))).rangeBetween(-length, -1)
+    average = F.try_divide(F.sum("_sum").over(days_before), F.sum("_rows").over(days_before))
+    averages = per_day.select(*keys, date, F.round(average, digits).alias(name))
+    return history.join(averages, [*keys, date]).select(*history.columns, F.lit(0).alias("_place"), name)
 
-def trailing_average(
+
+def _trailed(
     history: DataFrame,
     keys=SERIES_KEYS,
     date: str = "count_date",
@@ -62,14 +71,29 @@ def trailing_average(
     frame: str = "rows",
     length: int = TRAILING_ROWS,
     name: str = "trailing_7_day_avg",
+    order: tuple[str, ...] | None = None,
+    digits: int = 2,
 ) -> DataFrame:
+    """History rows with their trailing average and ``_place``, which orders the rows of one day."""
+    if frame == "days":
+        return _day_averages(history, keys, date, value, length, digits, name)
+    if frame == "rows":
+        order = order or (date, value, *(c for c in ("condition_date",) if c in history.columns))
+        return _row_averages(history, keys, date, value, length, order, digits, name)
+    raise ValueError(f"frame must be 'rows' or 'days', not {frame!r}")
+
+
+def trailing_average(history: DataFrame, **options) -> DataFrame:
     """Add the rounded trailing average of ``value`` to every history row.
 
-    The first row of a series (or a row with nothing in its frame) gets NULL.
+    ``frame="rows"`` orders a series by date, then value (or by ``order``), and takes the
+    ``length`` rows just before the current one; repeated rows count separately, so gaps
+    stretch the window.  ``frame="days"`` takes every row dated 1 to ``length`` calendar
+    days earlier, so gaps shrink it.  The first row of a series (or a row with nothing in
+    its frame) gets NULL.  Keys and dates must not be NULL.  Other options: ``keys``,
+    ``date``, ``value``, ``name`` and ``digits``.
     """
-    extra = tuple(c for c in ("condition_date",) if c in history.columns)
-    w = trailing_window(keys, date, value, frame, length, extra)
-    return history.withColumn(name, round_two(F.avg(F.col(value)).over(w)))
+    return _trailed(history, **options).drop("_place")
 
 
 def trailing_average_series(history: DataFrame) -> DataFrame:
@@ -79,23 +103,6 @@ def trailing_average_series(history: DataFrame) -> DataFrame:
     )
 
 
-def _with_series_stats(history: DataFrame, frame: str, flag_last_row: bool) -> DataFrame:
-    """Trailing average plus per-series peak, first date, last date and last-row flag."""
-    extra = tuple(c for c in ("condition_date",) if c in history.columns)
-    trail_w = trailing_window(frame=frame, tie_breakers=extra)
-    series_w = Window.partitionBy(*SERIES_KEYS)
-    order_w = Window.partitionBy(*SERIES_KEYS).orderBy(*_order_columns("record_count", "count_date", extra))
-    staged = (
-        history.withColumn("trailing_7_day_avg", round_two(F.avg("record_count").over(trail_w)))
-        .withColumn("peak_7_day_avg", F.max("trailing_7_day_avg").over(series_w))
-        .withColumn("first_count_date", F.min("count_date").over(series_w))
-        .withColumn("last_count_date", F.max("count_date").over(series_w))
-    )
-    if flag_last_row:
-        staged = staged.withColumn("is_last_row", F.lead(F.lit(1)).over(order_w).isNull())
-    return staged
-
-
 def trend_report(
     history: DataFrame,
     as_of: dt.date | str,
@@ -131,23 +138,23 @@ def trend_report(
     report_day = as_of - dt.timedelta(days=report_lag_days)
 
     scoped = history.where(F.col("count_date") <= F.lit(report_day))
-    stats = _with_series_stats(scoped, frame, flag_last_row=include_stale)
-
-    on_day = F.col("count_date") == F.lit(report_day)
-    if include_stale:
-        stale = F.col("is_last_row") & (F.col("last_count_date") < F.lit(report_day))
-        stats = stats.where(on_day | stale)
-        count_col = F.when(on_day, F.col("record_count"))
-        cond_col = F.when(on_day, F.col("condition_date")) if with_condition_date else None
-    else:
-        stats = stats.where(on_day)
-        count_col = F.col("record_count")
-        cond_col = F.col("condition_date") if with_condition_date else None
+    trailed = _trailed(scoped, frame=frame)
+    series = trailed.groupBy(*SERIES_KEYS).agg(
+        F.max("trailing_7_day_avg").alias("peak_avg"),
+        F.max_by("trailing_7_day_avg", F.struct("count_date", "_place")).alias("newest_avg"),
+        F.min("count_date").alias("first_count_date"),
+        F.max("count_date").alias("last_count_date"),
+    )
+    # the peak needs no average of the day's own rows
+    day_rows = (trailed if baseline == "latest" else scoped).where(F.col("count_date") == F.lit(report_day))
+    rows = day_rows.drop("count_date").join(series, [*SERIES_KEYS], "right" if include_stale else "inner")
 
+    count_col = F.col("record_count")
     if baseline == "peak":
-        base_col = F.col("peak_7_day_avg")
+        base_col = F.col("peak_avg")
+    elif include_stale:
+        base_col = F.when(F.col("last_count_date") < F.lit(report_day), F.col("newest_avg")).otherwise(F.col("trailing_7_day_avg"))
     else:
-        # the report row's own average; for a stale series, that of its newest row
         base_col = F.col("trailing_7_day_avg")
     start_col = F.col("first_count_date") if age == "oldest" else F.col("last_count_date")
 
@@ -160,8 +167,8 @@ def trend_report(
         F.datediff(F.lit(as_of), start_col).alias("days_since_last_count"),
     ]
     if with_condition_date:
-        cols.append(cond_col.alias("condition_date"))
-    return stats.select(*cols)
+        cols.append(F.col("condition_date"))
+    return rows.select(*cols)
 
 
 def volume_trend_report(history: DataFrame, as_of, **options) -> DataFrame:
@@ -176,6 +183,28 @@ def rule_trend_report(history: DataFrame, as_of, **options) -> DataFrame:
     ).orderBy(*SERIES_KEYS)
 
 
+def rule_ratio_trend(history: DataFrame, as_of) -> DataFrame:
+    """Share of rows passing each table's rule on ``as_of`` against its trailing average, in table order.
+
+    ``trailing_ratio`` is the mean of the up to seven profiles before the row, and
+    ``ratio_drift`` the row's ratio less that mean: negative when fewer rows pass than before.
+    """
+    day = to_date_value(as_of)
+    trailed = trailing_average(
+        history.where(F.col("count_date") <= F.lit(day)),
+        value="condition_ratio",
+        order=("count_date", "record_count", "condition_ratio"),
+        name="trailing_ratio",
+        digits=6,
+    )
+    drift = F.round(F.col("condition_ratio") - F.col("trailing_ratio"), 6)
+    return (
+        trailed.where(F.col("count_date") == F.lit(day))
+        .select(*SERIES_KEYS, "record_count", "condition_ratio", "trailing_ratio", drift.alias("ratio_drift"))
+        .orderBy(*SERIES_KEYS)
+    )
+
+
 def history_summary(history: DataFrame, as_of, report_lag_days: int = 1) -> DataFrame:
     """Per series up to the report day: peak baseline, oldest and newest ages, length."""
     as_of = to_date_value(as_of)
@@ -194,22 +223,17 @@ def trend_report_backfill(history: DataFrame) -> DataFrame:
     """Every past day's report row at once, as it looked on run date ``count_date + 1``.
 
     The baseline of a row dated d is the largest trailing average among the
-    series' rows dated on or before d, a running maximum over a range frame on
-    the same series partitioning.
+    series' rows dated on or before d: a running maximum over one row per day.
     """
-    extra = tuple(c for c in ("condition_date",) if c in history.columns)
-    trail_w = trailing_window(tie_breakers=extra)
-    running_w = (
-        Window.partitionBy(*SERIES_KEYS)
-        .orderBy("count_date")
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    series_w = Window.partitionBy(*SERIES_KEYS)
-    staged = (
-        history.withColumn("trailing_7_day_avg", round_two(F.avg("record_count").over(trail_w)))
-        .withColumn("latest_7_day_avg", F.max("trailing_7_day_avg").over(running_w))
-        .withColumn("first_count_date", F.min("count_date").over(series_w))
+    days = trailing_average(history).groupBy(*SERIES_KEYS, "count_date").agg(F.max("trailing_7_day_avg").alias("day_peak"))
+    so_far = Window.partitionBy(*SERIES_KEYS).orderBy("count_date").rowsBetween(Window.unboundedPreceding, 0)
+    peaks = days.select(
+        *SERIES_KEYS,
+        "count_date",
+        F.max("day_peak").over(so_far).alias("latest_7_day_avg"),
+        F.min("count_date").over(so_far).alias("first_count_date"),
     )
+    staged = history.join(peaks, [*SERIES_KEYS, "count_date"])
     return staged.select(
         "schema_name",
         "table_name",

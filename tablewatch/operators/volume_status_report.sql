@@ -4,26 +4,28 @@ WITH report AS (
         SELECT * FROM count_history WHERE count_date <= DATE '${report_day}'
     ), trailed AS (
         SELECT *,
+            row_number() OVER (PARTITION BY schema_name, table_name ORDER BY count_date, record_count, condition_date) AS place,
             round((avg(record_count) OVER (
                 PARTITION BY schema_name, table_name
                 ORDER BY count_date, record_count, condition_date
                 ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS trail
         FROM scoped
     ), series AS (
-        SELECT schema_name, table_name, max(trail) AS peak, max(count_date) AS last_date
-        FROM trailed GROUP BY schema_name, table_name
+        SELECT schema_name, table_name, trail AS newest, count_date AS last_date
+        FROM trailed
+        QUALIFY row_number() OVER (PARTITION BY schema_name, table_name ORDER BY count_date DESC, place DESC) = 1
     ), rows_on_day AS (
-        SELECT t.schema_name, t.table_name, t.record_count, t.condition_date, s.peak, s.last_date
+        SELECT t.schema_name, t.table_name, t.record_count, t.condition_date, t.trail AS base, s.last_date
         FROM trailed t JOIN series s USING (schema_name, table_name)
         WHERE t.count_date = DATE '${report_day}'
         UNION ALL
-        SELECT schema_name, table_name, NULL, NULL, peak, last_date
+        SELECT schema_name, table_name, NULL, NULL, newest, last_date
         FROM series WHERE last_date < DATE '${report_day}'
     )
     SELECT schema_name, table_name, CAST(record_count AS BIGINT) AS record_count,
-        peak AS latest_7_day_avg,
-        CASE WHEN peak IS NULL OR peak = 0 OR record_count IS NULL OR record_count = 0 THEN NULL
-             ELSE round((record_count / peak * 100)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE END AS percent_of_average,
+        base AS latest_7_day_avg,
+        CASE WHEN base IS NULL OR base = 0 OR record_count IS NULL OR record_count = 0 THEN NULL
+             ELSE round((record_count / base * 100)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE END AS percent_of_average,
         CAST(DATE '${as_of}' - last_date AS INTEGER) AS days_since_last_count,
         CAST(condition_date AS DATE) AS condition_date
     FROM rows_on_day

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tablewatch.operators import activity, profile, report, trend
-from tablewatch.plans import day_monitor, extract, registry, rule_monitor
+from tablewatch.plans import day_monitor, extract, history_repair, registry, rule_monitor
 from tablewatch.sources.catalog import register_parquet_table, shared_scratch_dir
 from tablewatch.sources.schemas import (
     ACTIVITY_LOG_SCHEMA,
@@ -51,6 +51,7 @@ STATUS_COLOUR = "#a94442"
 LAKE_TABLES = (
     "watch_registry",
     "rule_set",
+    "fleet_registry",
     "count_history",
     "rule_history",
     "sale_events",
@@ -77,6 +78,7 @@ SHARED_TABLES = (
 DECLARED = {
     "watch_registry": REGISTRY_SCHEMA,
     "rule_set": RULE_SET_SCHEMA,
+    "fleet_registry": REGISTRY_SCHEMA,
     "count_history": COUNT_HISTORY_SCHEMA,
     "rule_history": RULE_HISTORY_SCHEMA,
     "sale_events": SALE_EVENTS_SCHEMA,
@@ -182,8 +184,11 @@ def status_report(
 
 
 def volume_status_report(spark: SparkSession, data_dir: str, as_of=DAY_MONITOR_AS_OF) -> DataFrame:
-    """Trend rows, stale tables included, each with a derived status and a matching banner."""
-    rows = trend.volume_trend_report(read_table(spark, data_dir, "count_history"), as_of, include_stale=True)
+    """Trend rows, stale tables included, each with a derived status and a matching banner.
+
+    The baseline is the newest one, so that one old spike does not mark a table for good.
+    """
+    rows = trend.volume_trend_report(read_table(spark, data_dir, "count_history"), as_of, baseline="latest", include_stale=True)
     return report.volume_status(rows)
 
 
@@ -213,6 +218,11 @@ def rule_volume_comparison(spark: SparkSession, data_dir: str, as_of=REPORT_AS_O
     return report.volume_comparison(rows, "table_full_name")
 
 
+def rule_ratio_trend(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Share of rows passing each table's rule today against its trailing average."""
+    return trend.rule_ratio_trend(read_table(spark, data_dir, "rule_history"), as_of)
+
+
 # ---- profiles and rule sets ---------------------------------------------------------------
 
 
@@ -251,6 +261,24 @@ def pending_tables(spark: SparkSession, data_dir: str, as_of=DAY_MONITOR_AS_OF)
     )
 
 
+def registry_coverage_gaps(spark: SparkSession, data_dir: str, as_of=DAY_MONITOR_AS_OF) -> DataFrame:
+    """Days without a count per table of the fleet, as ranges ready for a backfill."""
+    return registry.coverage_gaps(read_table(spark, data_dir, "fleet_registry"), read_table(spark, data_dir, "count_history"), as_of)
+
+
+def registry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date columns of all the folder's tables, with their coverage and whether they are watched."""
+    register_data_dir(spark, data_dir)
+    names = [f"lake.{name}" for name in LAKE_TABLES] + [f"shared.{name}" for name in SHARED_TABLES]
+    return registry.registry_candidates(spark, read_table(spark, data_dir, "watch_registry"), names)
+
+
+def history_rerun_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The count history with one row per table and day; removed rows are saved beside it."""
+    out_dir = out_dir or shared_scratch_dir(spark, "history-repair")
+    return history_repair.repair_history(read_table(spark, data_dir, "count_history"), f"{out_dir}/repaired", f"{out_dir}/removed")
+
+
 def daily_volume_snapshot(spark: SparkSession, data_dir: str, as_of=DAY_MONITOR_AS_OF) -> DataFrame:
     """Yesterday's row count of every registered table."""
     register_data_dir(spark, data_dir)
@@ -290,6 +318,16 @@ def series_peaks(spark: SparkSession, data_dir: str, start=ACTIVITY_START, end=A
     return activity.series_peaks(activity.activity_trend(read_table(spark, data_dir, "activity_log"), start, end))
 
 
+def activity_peak_captions(spark: SparkSession, data_dir: str, start=ACTIVITY_START, end=ACTIVITY_END) -> DataFrame:
+    """The captions the activity chart prints at its peaks."""
+    return activity.peak_captions(activity.activity_trend(read_table(spark, data_dir, "activity_log"), start, end))
+
+
+def activity_trailing_week(spark: SparkSession, data_dir: str, start=ACTIVITY_START, end=ACTIVITY_END) -> DataFrame:
+    """Distinct parties and features over the seven days up to each day."""
+    return activity.trailing_week(read_table(spark, data_dir, "activity_log"), start, end)
+
+
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per event day by how late they were loaded."""
     return activity.late_arrival_audit(read_table(spark, data_dir, "activity_log"))
@@ -359,3 +397,23 @@ def source_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.source_date_coverage(read_table(spark, data_dir, "sale_events"))
 
 
+def named_source_extract(
+    spark: SparkSession,
+    data_dir: str,
+    as_of=REPORT_AS_OF,
+    days_lookback: int = 180,
+    run_ts=EXTRACT_RUN_TS,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Extract from the catalog table of sales by its name, and account for every source row."""
+    out_dir = out_dir or shared_scratch_dir(spark, "extract")
+    register_parquet_table(spark, "lake.sale_events", table_path(data_dir, "sale_events"))
+    return extract.named_source_extract(
+        spark, "lake.sale_events", "metrics.sales_extract", f"{out_dir}/sales_extract",
+        f"{out_dir}/sales_extract_quarantine", as_of, days_lookback, run_ts,
+    )
+
+
+def monthly_region_sales(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days_lookback: int = 180) -> DataFrame:
+    """Monthly sales per region over the extract's days, each sale counted once."""
+    return extract.monthly_region_sales(read_table(spark, data_dir, "sale_events"), as_of, days_lookback)

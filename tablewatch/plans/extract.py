@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tablewatch.functions.dates import days_before, leading_date, month_start, to_date_value
 from tablewatch.operators.profile import date_coverage
-from tablewatch.sources.catalog import refuse_source, replace_external_table, table_location, table_scan
+from tablewatch.sources.catalog import location_contains, refuse_source, replace_external_table, table_location, table_scan
+
+OUTCOMES = ("extracted", "older", "newer", "undated")
 
 
 def _timestamp_literal(run_ts: dt.datetime | str):
@@ -110,6 +112,68 @@ def extract_quarantine(
     return spark.read.schema(source.schema).parquet(quarantine_path)
 
 
+def named_source_extract(
+    spark: SparkSession,
+    source_table: str,
+    target_table: str,
+    target_path: str,
+    quarantine_path: str,
+    as_of: dt.date | str,
+    days_lookback: int = 180,
+    run_ts: dt.datetime | str | None = None,
+) -> DataFrame:
+    """Extract from a catalog table, set its undated rows aside, and account for every source row.
+
+    Returns four rows, one per ``outcome``: ``extracted``, ``older``, ``newer`` and
+    ``undated``, each with its row count and first and last date.  Targets that are the
+    source are rejected before anything is dropped or written.
+    """
+    source = table_scan(spark, source_table)
+    for path in (target_path, quarantine_path):
+        refuse_source(source, path)
+    if location_contains(target_path, quarantine_path) or location_contains(quarantine_path, target_path):
+        raise ValueError(f"the extract and its quarantine need places of their own: {target_path!r}, {quarantine_path!r}")
+    lookback_extract(spark, source, target_table, target_path, as_of, days_lookback, run_ts)
+    extract_quarantine(spark, source, quarantine_path)
+
+    last, first = to_date_value(as_of), days_before(as_of, days_lookback)
+    day = F.col("day")
+    outcome = (
+        F.when(day.isNull(), "undated").when(day < F.lit(first), "older").when(day > F.lit(last), "newer").otherwise("extracted")
+    )
+    found = (
+        source.select(leading_date(F.col("event_date")).alias("day"))
+        .groupBy(outcome.alias("outcome"))
+        .agg(F.count(F.lit(1)).alias("row_count"), F.min("day").alias("earliest_date"), F.max("day").alias("latest_date"))
+    )
+    outcomes = spark.createDataFrame([(name,) for name in OUTCOMES], "outcome string")
+    return outcomes.join(found, "outcome", "left").fillna({"row_count": 0})
+
+
+def current_sales(source: DataFrame) -> DataFrame:
+    """The row of each sale that was loaded last; ties go to the largest sales, quantity, date text and region."""
+    newest = F.max(F.struct("loaded_at", "sales", "quantity", "event_date", "region")).alias("newest")
+    return source.groupBy("sale_id").agg(newest).select("sale_id", "newest.*")
+
+
+def monthly_region_sales(source: DataFrame, as_of: dt.date | str, days_lookback: int = 180) -> DataFrame:
+    """Sales per month and region over the extract's days, resent and corrected sales counted once.
+
+    Regions are compared without case and outer blanks; a missing region is a group of its own.
+    """
+    day = leading_date(F.col("event_date"))
+    return (
+        current_sales(source)
+        .where(day.between(F.lit(days_before(as_of, days_lookback)), F.lit(to_date_value(as_of))))
+        .groupBy(month_start(day).alias("month_partition"), F.lower(F.trim("region")).alias("region"))
+        .agg(
+            F.count(F.lit(1)).alias("sale_count"),
+            F.sum("sales").alias("total_sales"),
+            F.sum("quantity").alias("total_quantity"),
+        )
+    )
+
+
 def source_date_coverage(source: DataFrame, date_column: str = "event_date") -> DataFrame:
     """Coverage of the whole source: first and last readable dates, dated and undated rows."""
     day = leading_date(F.col(date_column))

@@ -12,11 +12,13 @@ from __future__ import annotations
 import datetime as dt
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewatch.functions.columns import quote_identifier
 from tablewatch.functions.dates import to_date_value
+from tablewatch.operators.profile import union_counts
 from tablewatch.sources.catalog import (
     drop_registration,
     ensure_table,
@@ -28,6 +30,12 @@ from tablewatch.sources.catalog import (
 )
 from tablewatch.sources.schemas import REGISTRY_SCHEMA
 
+CANDIDATE_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("schema_name", "table_name", "column_name")]
+    + [T.StructField(c, T.BooleanType()) for c in ("table_registered", "column_registered")]
+    + [T.StructField("dated_rows", T.LongType())]
+    + [T.StructField(c, T.DateType()) for c in ("earliest_date", "latest_date")]
+)
 ENTRY_COLUMNS = ("schema_name", "table_name", "condition_column")
 
 
@@ -146,3 +154,66 @@ def pending_tables(spark: SparkSession, registry: DataFrame, history: DataFrame,
     count_date = to_date_value(as_of) - dt.timedelta(days=1)
     entries = entries_frame(spark, registry_entries(registry))
     return pending_frame(entries, history, count_date)
+
+
+def coverage_gaps(registry: DataFrame, history: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Runs of days without a count per registry table: gap_start, gap_end and missing_days.
+
+    The span runs from the earliest day of the whole history to ``as_of - 1``.  Each table's
+    counted days, with one day before and one after the span, are put in order, and a gap is
+    what lies between two neighbours; a table never counted has one gap over the whole span.
+    """
+    last = to_date_value(as_of) - dt.timedelta(days=1)
+    keys = ["schema_name", "table_name"]
+    tables = registry.select(*keys).distinct()
+    start = history.agg(F.min("count_date").alias("start")).scalar()
+    edges = tables.withColumn("start", start).where(F.col("start") <= F.lit(last)).select(
+        *keys, F.explode(F.array(F.date_sub("start", 1), F.lit(last + dt.timedelta(days=1)))).alias("count_date")
+    )
+    counted = history.where(F.col("count_date") <= F.lit(last)).select(*keys, "count_date").distinct()
+    days = counted.join(tables, keys, "left_semi").unionByName(edges)
+    following = F.lead("count_date").over(Window.partitionBy(*keys).orderBy("count_date"))
+    return (
+        days.withColumn("following", following)
+        .withColumn("missing_days", F.datediff("following", "count_date") - 1)
+        .where(F.col("missing_days") > 0)
+        .select(*keys, F.date_add("count_date", 1).alias("gap_start"), F.date_sub("following", 1).alias("gap_end"), "missing_days")
+    )
+
+
+def registry_candidates(spark: SparkSession, registry: DataFrame, tables: list[str]) -> DataFrame:
+    """Every date or timestamp column of the named catalog tables, with its coverage.
+
+    Shows what the day monitor could watch and which tables nobody watches yet.  Each table
+    is read once, and only its date columns.
+    """
+    found = []
+    for name in tables:
+        table = table_scan(spark, name)
+        columns = [f.name for f in table.schema.fields if isinstance(f.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType))]
+        if not columns:
+            continue
+        schema_name, table_name = name.split(".")
+        quoted = [F.col(quote_identifier(c)) for c in columns]
+        figures = table.agg(*[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.count(q).alias("dated_rows"),
+                F.min(q).cast("date").alias("earliest_date"),
+                F.max(q).cast("date").alias("latest_date"),
+            ).alias(f"c{n}")
+            for n, (c, q) in enumerate(zip(columns, quoted))
+        ])
+        found.append(
+            figures.select(F.explode(F.array(*figures.columns)).alias("c"))
+            .select(F.lit(schema_name).alias("schema_name"), F.lit(table_name).alias("table_name"), "c.*")
+        )
+    rows = union_counts(found)
+    if rows is None:
+        return spark.createDataFrame([], CANDIDATE_SCHEMA)
+    names = ["schema_name", "table_name"]
+    watched = registry.select(*names).distinct().withColumn("table_registered", F.lit(True))
+    columns = registry.select(*names, F.col("condition_column").alias("column_name")).distinct().withColumn("column_registered", F.lit(True))
+    flagged = rows.join(watched, names, "left").join(columns, [*names, "column_name"], "left")
+    flags = {"table_registered": False, "column_registered": False}
+    return flagged.fillna(flags).select(*CANDIDATE_SCHEMA.fieldNames())

@@ -1,24 +1,23 @@
 """Keep daily activity measures current while activity rows keep arriving.
 
-Both jobs read the activity files as a stream with a declared schema, keep
-their progress in a checkpoint location (so a restart resumes without counting
-any file twice), and upsert the days a micro-batch touched into a Parquet
-result table partitioned by day.
-
-No watermark is set: rows for a day may arrive weeks late and must still
-count, so Spark keeps the de-duplication state (one entry per distinct
-(day, value) pair), spread over the state-store partitions by key.  At very
-large scale use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) so that state lives on disk.
-
-Writing a batch replaces only the day partitions it carries, with their new
-totals; replaying a batch after a failure rewrites the same partitions with the
-same values, so the result is exactly-once.
+Both jobs read the activity files as a stream with a declared schema, keep their progress
+in a checkpoint location (so a restart resumes without counting any file twice), and upsert
+the days a micro-batch touched into a Parquet result table partitioned by day.
+
+Rows for a day may arrive weeks late and must still count, so what has been seen is kept for
+good: not in the executors' state but in a table beside the result (``<result>-seen``), with
+one folder per micro-batch.  Each batch is reduced to its distinct (day, kind, value) first,
+so a very active account is one row, and compared only with earlier values of its own days.
+
+A batch that is replayed after a failure replaces its own folder and writes the same days
+with the same totals, so the result is exactly-once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -43,6 +42,19 @@ DAY_COUNTS_SCHEMA = T.StructType(
 )
 
 
+# Values seen: ``rows`` of the batch that hold the value, and whether no earlier batch had it.
+SEEN_SCHEMA = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("is_first", T.BooleanType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+
+
 def activity_stream(
     spark: SparkSession,
     source_dir: str,
@@ -61,55 +73,52 @@ def activity_stream(
     return reader.parquet(f"{source_dir}/{{{file_pattern}}}" if file_pattern else source_dir)
 
 
-def daily_distinct_updates(activity: DataFrame, ts: str = "event_ts") -> DataFrame:
-    """Streaming daily distinct parties and features.
+def party_and_feature_values(activity: DataFrame, ts: str = "event_ts") -> DataFrame:
+    """The acting party and the feature of every dated row: date, kind, value."""
+    pair = F.explode(
+        F.array(
+            F.struct(F.lit("party").alias("kind"), F.col("party_id").cast("string").alias("value")),
+            F.struct(F.lit("feature").alias("kind"), F.col("feature_name").alias("value")),
+        )
+    ).alias("pair")
+    return activity.where(F.col(ts).isNotNull()).select(F.to_date(F.col(ts)).alias("date"), pair).select("date", "pair.*")
+
 
-    Each row contributes a (day, kind, value) pair per measure; pairs are
-    de-duplicated in state, and the surviving first sightings are summed per
-    day, so replays and repeated rows change nothing.
-    """
-    dated = activity.where(F.col(ts).isNotNull()).withColumn("date", F.to_date(F.col(ts)))
-    pairs = dated.select(
-        "date",
-        F.explode(
-            F.array(
-                F.struct(F.lit("party").alias("kind"), F.col("party_id").cast("string").alias("value")),
-                F.struct(F.lit("feature").alias("kind"), F.col("feature_name").alias("value")),
-            )
-        ).alias("pair"),
-    ).select("date", "pair.kind", "pair.value")
-    first_seen = pairs.where(F.col("value").isNotNull()).dropDuplicates(["date", "kind", "value"])
-    return first_seen.groupBy("date").agg(
-        F.count_if(F.col("kind") == "party").alias("unique_party_count"),
-        F.count_if(F.col("kind") == "feature").alias("unique_feature_count"),
+def event_values(activity: DataFrame, ts: str = "event_ts") -> DataFrame:
+    """The event id of every dated row: date, kind, value."""
+    return activity.where(F.col(ts).isNotNull()).select(
+        F.to_date(F.col(ts)).alias("date"), F.lit("event").alias("kind"), F.col("event_id").cast("string").alias("value")
     )
 
 
-def day_count_updates(activity: DataFrame, ts: str = "event_ts") -> DataFrame:
-    """Streaming rows per event day (repeats included) and distinct event ids per day.
+def _first_of(kind: str) -> Column:
+    return F.count_if(F.col("is_first") & F.col("value").isNotNull() & (F.col("kind") == kind))
 
-    The stream is split in two branches of one query: every row counts in the
-    first, first sightings of (day, event_id) in the second; one aggregation
-    adds both up per day.
-    """
-    dated = activity.where(F.col(ts).isNotNull()).withColumn("count_date", F.to_date(F.col(ts)))
-    every_row = dated.select("count_date", F.lit(1).alias("all_rows"), F.lit(0).alias("new_ids"))
-    new_ids = (
-        dated.select("count_date", "event_id")
-        .dropDuplicates(["count_date", "event_id"])
-        .select("count_date", F.lit(0).alias("all_rows"), F.lit(1).alias("new_ids"))
-    )
-    return (
-        every_row.unionByName(new_ids)
-        .groupBy("count_date")
-        .agg(F.sum("all_rows").alias("record_count"), F.sum("new_ids").alias("distinct_events"))
-    )
 
+def _fold_batch(output_path: str, day_column: str, totals: Callable[[], list[Column]]):
+    """Add a batch's values to those seen, then bring the totals of its days up to date."""
+    seen_path = f"{output_path}-seen"
 
-def _upsert_days(output_path: str, day_column: str, columns: list[str]):
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        days = [row.date for row in batch.select("date").distinct().collect()]  # bounded by the calendar
+        if not days:
+            return
+        seen = read_result(spark, seen_path, SEEN_SCHEMA).where(F.col("date").isin(days))
+        earlier = seen.where(F.col("is_first") & (F.col("batch") < batch_id)).select("date", "kind", "value", F.lit(False).alias("is_first"))
+        values = batch.groupBy("date", "kind", "value").agg(F.count(F.lit(1)).alias("rows"))
+        (
+            values.join(earlier, ["date", "kind", "value"], "left")
+            .select("date", "kind", "value", "rows", F.coalesce("is_first", F.lit(True)).alias("is_first"))
+            .sortWithinPartitions("date")  # lets later batches skip row groups of other days
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .parquet(f"{seen_path}/batch={batch_id}")
+        )
+        known = read_result(spark, seen_path, SEEN_SCHEMA).where(F.col("date").isin(days) & (F.col("batch") <= batch_id))
         (
-            batch.select(*columns)
+            known.groupBy(F.col("date").alias(day_column))
+            .agg(*totals())
             .repartition(day_column)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -117,29 +126,28 @@ def _upsert_days(output_path: str, day_column: str, columns: list[str]):
             .parquet(output_path)
         )
 
-    return write
+    return fold
 
 
-def start_upsert_stream(
-    updates: DataFrame,
+def start_day_stream(
+    values: DataFrame,
     output_path: str,
     checkpoint_path: str,
     day_column: str,
-    columns: list[str],
-    available_now: bool = True,
+    totals: Callable[[], list[Column]],
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Run ``updates`` in update mode, upserting touched days into ``output_path``."""
-    writer = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_upsert_days(output_path, day_column, columns))
-    )
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    elif available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Keep the totals of every day current in ``output_path``; without ``processing_time`` stop when all is read."""
+    writer = values.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(_fold_batch(output_path, day_column, totals))
+    return (writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)).start()
+
+
+def distinct_totals() -> list[Column]:
+    return [_first_of("party").alias("unique_party_count"), _first_of("feature").alias("unique_feature_count")]
+
+
+def event_totals() -> list[Column]:
+    return [F.sum("rows").alias("record_count"), _first_of("event").alias("distinct_events")]
 
 
 def read_result(spark: SparkSession, output_path: str, schema: T.StructType) -> DataFrame:
@@ -160,13 +168,8 @@ def run_daily_distinct_stream(
     file_pattern: str | None = None,
 ) -> DataFrame:
     """Process everything available, then return the daily distinct result table."""
-    query = start_upsert_stream(
-        daily_distinct_updates(activity_stream(spark, source_dir, file_pattern)),
-        output_path,
-        checkpoint_path,
-        "date",
-        DAILY_DISTINCT_SCHEMA.fieldNames(),
-    )
+    values = party_and_feature_values(activity_stream(spark, source_dir, file_pattern))
+    query = start_day_stream(values, output_path, checkpoint_path, "date", distinct_totals)
     query.awaitTermination()
     return read_result(spark, output_path, DAILY_DISTINCT_SCHEMA)
 
@@ -179,12 +182,7 @@ def run_day_counts_stream(
     file_pattern: str | None = None,
 ) -> DataFrame:
     """Process everything available, then return the per-day row and distinct-event counts."""
-    query = start_upsert_stream(
-        day_count_updates(activity_stream(spark, source_dir, file_pattern)),
-        output_path,
-        checkpoint_path,
-        "count_date",
-        DAY_COUNTS_SCHEMA.fieldNames(),
-    )
+    values = event_values(activity_stream(spark, source_dir, file_pattern))
+    query = start_day_stream(values, output_path, checkpoint_path, "count_date", event_totals)
     query.awaitTermination()
     return read_result(spark, output_path, DAY_COUNTS_SCHEMA)

@@ -34,8 +34,8 @@ def test_day_count_pushes_date_equality(spark, data_root):
 def test_trend_report_reads_only_needed_columns(spark, data_root):
     history = jobs.read_table(spark, folder(data_root), "count_history")
     text = plan(trend.trend_report(history, jobs.DAY_MONITOR_AS_OF))
-    assert "month" not in text.split("ReadSchema:")[1].split("\n")[0]
-    assert text.count("Exchange") == 1
+    schemas = [part.split("\n")[0] for part in text.split("ReadSchema:")[1:]]
+    assert schemas and not any("month" in schema for schema in schemas)
 
 
 def test_approx_distinct_is_one_shuffle_without_expand(spark, data_root):
@@ -45,6 +45,12 @@ def test_approx_distinct_is_one_shuffle_without_expand(spark, data_root):
     assert text.count("Exchange") == 1
 
 
+def test_activity_trend_reads_its_log_once(spark, data_root):
+    log = jobs.read_table(spark, folder(data_root), "activity_log")
+    text = plan(activity.activity_trend(log, dt.date(2025, 6, 1), dt.date(2025, 6, 30)))
+    assert text.count("FileScan parquet") == 1
+
+
 def test_activity_window_is_pushed_to_scan(spark, data_root):
     log = jobs.read_table(spark, folder(data_root), "activity_log")
     text = plan(activity.activity_trend(log, dt.date(2025, 6, 1), dt.date(2025, 6, 30)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewatch.operators import profile, trend
 from tablewatch.sources.schemas import COUNT_HISTORY_SCHEMA
 
-BASE = dt.date(2024, 1, 1)
+BASE = dt.date(2024, 1, 20)  # series run over the end of a month
 AS_OF = BASE + dt.timedelta(days=21)
 REPORT_DAY = AS_OF - dt.timedelta(days=1)
 

@@ -138,10 +138,23 @@ def test_key_audit(spark):
     assert got == [("a", d(1, 1), 2, 1, 5, 5), ("a", d(1, 2), 3, 2, 3, 4)]
 
 
-def test_flagship_plan_is_one_shuffle_with_pushed_filter(history, tmp_path):
+def test_flagship_plan_splits_series_and_pushes_filter(history, tmp_path):
     path = str(tmp_path / "h")
     history.write.parquet(path)
     df = trend.trend_report(history.sparkSession.read.parquet(path), AS_OF)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
     assert "LessThanOrEqual(count_date,2024-02-04)" in plan
+    assert plan.count("Exchange") <= 6
+    # windows over raw rows span one month of a series; only monthly tails meet by series
+    windows = [line for line in plan.splitlines() if "- Window [" in line]
+    assert len(windows) == 3
+    assert [("_month" in line.rsplit("], [", 2)[1]) for line in windows].count(False) == 1
+
+
+def test_trailing_average_crosses_thin_months(spark):
+    days = [d(1, 30), d(1, 31), d(3, 1), d(4, 1), d(6, 1), *[d(7, n) for n in range(1, 10)]]
+    rows = series("thin", [(day, n * n) for n, day in enumerate(days)])
+    got = {r.count_date: r.trailing_7_day_avg for r in trend.trailing_average_series(spark.createDataFrame(rows, COUNT_HISTORY_SCHEMA)).collect()}
+    for n, day in enumerate(days):
+        before = [m * m for m in range(max(0, n - 7), n)]
+        assert got[day] == (round(sum(before) / len(before) + 1e-9, 2) if before else None), day
