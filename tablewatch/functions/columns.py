@@ -41,17 +41,13 @@ def round_two(x: Column) -> Column:
     return F.round(x, 2)
 
 
-def percent_of_average(count: Column, baseline: Column, null_zero_count: bool = False) -> Column:
+def percent_of_average(count: Column, baseline: Column) -> Column:
     """``round(count / baseline * 100, 2)``; NULL for a zero or NULL baseline.
 
-    The baseline is used as given, so a rounded baseline stays rounded.  With
-    ``null_zero_count`` a zero count also gives NULL.
+    The baseline is used as given, so a rounded baseline stays rounded.
     """
     pct = round_two(F.try_divide(count.cast("double"), baseline) * F.lit(100.0))
-    pct = F.when(baseline != F.lit(0.0), pct)
-    if null_zero_count:
-        pct = F.when(count != F.lit(0), pct)
-    return pct
+    return F.when(baseline != F.lit(0.0), pct)
 
 
 def bar_extent(count: Column, baseline: Column) -> Column:

@@ -21,7 +21,7 @@ WITH scoped AS (
 )
 SELECT schema_name, table_name, CAST(record_count AS BIGINT) AS record_count,
     peak AS latest_7_day_avg,
-    CASE WHEN peak IS NULL OR peak = 0 OR record_count IS NULL OR record_count = 0 THEN NULL
+    CASE WHEN peak IS NULL OR peak = 0 OR record_count IS NULL THEN NULL
          ELSE round((record_count / peak * 100)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE END AS percent_of_average,
     CAST(DATE '${as_of}' - last_date AS INTEGER) AS days_since_last_count
 FROM rows_on_day

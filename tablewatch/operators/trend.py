@@ -25,10 +25,6 @@ SERIES_KEYS = ("schema_name", "table_name")
 TRAILING_ROWS = 7
 
 
-def _last(values: Column, length: int) -> Column:
-    return F.slice(values, F.greatest(F.size(values) - (length - 1), F.lit(1)), length)
-
-
 def _row_averages(history: DataFrame, keys, date: str, value: str, length: int, order, digits: int, name: str) -> DataFrame:
     chunk = [*keys, "_month"]
     rows = history.withColumn("_month", F.trunc(date, "month"))
@@ -44,13 +40,22 @@ def _row_averages(history: DataFrame, keys, date: str, value: str, length: int,
     carried = tails.select(*chunk, F.flatten(F.collect_list(F.col("_tail._value")).over(months_before)).alias("_carried"))
 
     in_month = Window.partitionBy(*chunk).orderBy(*order)
-    own = F.flatten(F.collect_list(F.array(F.col(value).cast("double"))).over(in_month.rowsBetween(-length, -1)))
-    known = F.filter("_recent", lambda x: x.isNotNull())
-    average = F.try_divide(F.aggregate(known, F.lit(0.0), lambda total, x: total + x), F.size(known))
+    own = in_month.rowsBetween(-length, -1)
+    # rows near the start of a month take the rest of their frame from earlier months
+    lacking = F.greatest(F.lit(length + 1) - F.col("_place"), F.lit(0))
+    earlier = F.slice("_carried", F.greatest(F.size("_carried") + 1 - lacking, F.lit(1)), lacking)
+    total = F.aggregate("_earlier", F.coalesce("_sum", F.lit(0.0)), lambda so_far, x: so_far + x)
+    average = F.try_divide(total, F.col("_rows") + F.size("_earlier"))
     return (
         rows.join(carried, chunk)
-        .withColumn("_recent", _last(F.concat("_carried", own), length))
-        .withColumn("_place", F.row_number().over(in_month))
+        .withColumns(
+            {
+                "_place": F.row_number().over(in_month),
+                "_sum": F.sum(F.col(value).cast("double")).over(own),
+                "_rows": F.count(value).over(own),
+            }
+        )
+        .withColumn("_earlier", F.filter(earlier, lambda x: x.isNotNull()))
         .select(*history.columns, "_place", F.round(average, digits).alias(name))
     )
 
@@ -126,8 +131,7 @@ def trend_report(
     (``age="newest"``).  With ``include_stale`` every series that has history
     but no row on the report day gets one row with a NULL count; the age then
     defaults to ``"newest"``.  ``percent_of_average`` divides by the rounded
-    baseline and is NULL for a zero or NULL baseline (and, in the stale form,
-    for a zero count).
+    baseline and is NULL for a zero or NULL baseline.
     """
     if baseline not in ("peak", "latest"):
         raise ValueError(f"baseline must be 'peak' or 'latest', not {baseline!r}")
@@ -163,7 +167,7 @@ def trend_report(
         F.col("table_name"),
         count_col.cast("bigint").alias("record_count"),
         base_col.alias("latest_7_day_avg"),
-        percent_of_average(count_col, base_col, null_zero_count=include_stale).alias("percent_of_average"),
+        percent_of_average(count_col, base_col).alias("percent_of_average"),
         F.datediff(F.lit(as_of), start_col).alias("days_since_last_count"),
     ]
     if with_condition_date:

@@ -24,7 +24,7 @@ WITH report AS (
     )
     SELECT schema_name, table_name, CAST(record_count AS BIGINT) AS record_count,
         base AS latest_7_day_avg,
-        CASE WHEN base IS NULL OR base = 0 OR record_count IS NULL OR record_count = 0 THEN NULL
+        CASE WHEN base IS NULL OR base = 0 OR record_count IS NULL THEN NULL
              ELSE round((record_count / base * 100)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE END AS percent_of_average,
         CAST(DATE '${as_of}' - last_date AS INTEGER) AS days_since_last_count,
         CAST(condition_date AS DATE) AS condition_date

@@ -40,7 +40,7 @@ def brute_report(rows, baseline, include_stale):
                 continue
             base = peak if baseline == "peak" else trail
             pct = None
-            if base and not (include_stale and n == 0):
+            if base:
                 pct = half_up(n / base * 100)
             out.append((s, t, n, base, pct, (AS_OF - start).days))
         if include_stale and last < REPORT_DAY:

@@ -85,10 +85,15 @@ def test_stale_series_listed_with_newest_age(history):
     assert stale["days_since_last_count"] == 5
     assert stale["latest_7_day_avg"] == 10.0
     assert got["drop"]["days_since_last_count"] == 1
-    # a zero count has no percentage in the stale form
     assert got["zero"]["percent_of_average"] is None
 
 
+def test_outage_is_zero_percent_with_and_without_stale(spark):
+    rows = spark.createDataFrame(series("down", [(d(2, 3), 8), (d(2, 4), 0)]), COUNT_HISTORY_SCHEMA)
+    for stale in (False, True):
+        assert by_table(trend.volume_trend_report(rows, AS_OF, include_stale=stale))["down"]["percent_of_average"] == 0.0
+
+
 def test_rule_report_uses_as_of_as_report_day(history):
     got = by_table(trend.rule_trend_report(history, d(2, 4)))
     assert got["drop"]["days_since_last_count"] == 8
