@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The split pattern always cuts before a space between two characters that are not white space.
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
+#: Between such characters a single line feed is a match of its own.
+LINE_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
 #: Words whose ids a worker remembers, at about 200 bytes each.
 REMEMBERED = 750_000
 END_MARKS = "!$%&*#,.:;?"
@@ -125,8 +127,8 @@ class WordMemory(dict):
 
 def encode_words(text: str, first_words: WordMemory, later_words: WordMemory) -> bytes:
     """The packed ids of a text, word by word."""
-    first, *later = WORD_BREAK.split(text)
-    return first_words[first] + b"".join(map(later_words.__getitem__, later))
+    lines = map(WORD_BREAK.split, LINE_BREAK.split(text))
+    return first_words["\n"].join([first_words[first] + b"".join(map(later_words.__getitem__, later)) for first, *later in lines])
 
 
 class TextCoder:

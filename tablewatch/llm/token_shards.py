@@ -15,6 +15,7 @@ Spark and pyarrow both reach under the same address.
 from __future__ import annotations
 
 import io
+import re
 import uuid
 from array import array
 from collections.abc import Iterator
@@ -25,13 +26,15 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tablewatch.llm.byte_bpe import WordMemory, encode_words
 from tablewatch.llm.perfect_hash import PerfectHash, fingerprint, key_of
 
 MANIFEST = "shard string, first_key bigint, last_key bigint, documents bigint, ids bigint"
 READ_IDS = 1 << 20
+#: A word of Latin letters, which the split pattern never cuts.
+LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
 def id_type(tokenizer: Tokenizer) -> str:
@@ -42,8 +45,13 @@ def id_type(tokenizer: Tokenizer) -> str:
 def _words(path: str) -> tuple[WordMemory, WordMemory]:
     tokenizer = Tokenizer.from_file(path)
     kind = np.dtype(id_type(tokenizer)).char
+    merges, level = tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    spelled = {code: level.pre_tokenize_str(chr(code))[0][0] for code in (ord(" "), *range(ord("À"), ord("ɏ") + 1))}
 
     def encode(text: str) -> bytes:
+        if LATIN_WORD.fullmatch(text) and tokenizer.normalizer is None:
+            # straight to the merges, which takes half the time
+            return array(kind, [token.id for token in merges.tokenize(text.translate(spelled))]).tobytes()
         return array(kind, tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     return WordMemory(encode, ""), WordMemory(encode, " ")

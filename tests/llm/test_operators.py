@@ -73,6 +73,14 @@ def test_byte_bpe_round_trip_and_merges(documents, no_documents):
     assert byte_bpe.token_digests(no_documents, tokenizer("byte_bpe_50k.tiktoken")).count() == 0
 
 
+def test_word_by_word_encoding_equals_the_library():
+    library, rng = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")), random.Random(5)
+    for _ in range(3000):
+        text = "".join(rng.choices(["river", "a", "B", "É", "ɏ", "×", "'s", "1", ".", "中", "<|endoftext|>", " ", " ", "  ", "\n", "\t", "\x1c", "\x85"], k=20))
+        packed = token_shards.encode_text(text, tokenizer("byte_bpe_50k.json"))
+        assert np.frombuffer(packed, "<u2").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_token_shards_keep_order_and_keys(spark, documents, no_documents):
     library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     repeated = documents.union(documents.where("doc_id = 7")).union(documents.limit(1).withColumn("doc_id", F.lit(None).cast("long")))
