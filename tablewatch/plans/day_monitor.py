@@ -136,8 +136,8 @@ def backfill_day_counts(
 ) -> DataFrame:
     """Count every registry table for each day in a range that the history lacks.
 
-    Each table with a missing day is scanned once for the whole range and
-    grouped by day; the expected (entry, day) grid comes from ``sequence``
+    Each table with a missing day is scanned once, from its first missing day
+    to its last, and grouped by day; the expected (entry, day) grid comes from ``sequence``
     rather than a join, and days without rows get 0.  Returns the rows
     appended; a rerun over the same range, or a range that ends before it
     starts, appends nothing.
@@ -155,16 +155,17 @@ def backfill_day_counts(
     in_months = F.col("month").between(f"{first:%Y-%m}", f"{last:%Y-%m}")
     have = history.where(in_months & F.col("count_date").between(F.lit(first), F.lit(last))).select(*keys)
     missing = expected.join(have, keys, "left_anti").checkpoint(eager=True)
-    todo = sorted(Entry(*r) for r in missing.select(*ENTRY_COLUMNS).distinct().collect())
+    spans = missing.groupBy(*ENTRY_COLUMNS).agg(F.min("count_date"), F.max("count_date")).collect()
+    todo = sorted((Entry(*r[:-2]), *r[-2:]) for r in spans)
     if not todo:
         return spark.createDataFrame([], COUNT_HISTORY_SCHEMA)
     per_day = []
-    for e in todo:
+    for e, first_missing, last_missing in todo:
         table = table_scan(spark, e.name)
         field = _condition_field(table, e)
         day = date_of(F.col(field.name), field.dataType)
         per_day.append(
-            table.where(in_days(F.col(field.name), field.dataType, first, last))
+            table.where(in_days(F.col(field.name), field.dataType, first_missing, last_missing))
             .groupBy(day.alias("count_date"))
             .agg(F.count(F.lit(1)).alias("record_count"))
             .select(F.lit(e.schema_name).alias("schema_name"), F.lit(e.table_name).alias("table_name"), "count_date", "record_count")
