@@ -11,8 +11,11 @@ BLOCK_TAGS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre search section select summary table tbody td tfoot th "
     "thead tr ul".split()
 )
-#: Elements whose text is never shown as part of the page.
-SILENT_TAGS = frozenset("script style template title noscript iframe object svg math textarea datalist audio video canvas head".split())
+#: Elements whose text is never shown as part of the page.  A head is not among them: all that may stand in it is, and any
+#: other text or element ends it, with or without an end tag.
+SILENT_TAGS = frozenset(
+    "script style template title noscript noframes iframe object svg annotation annotation-xml textarea datalist audio video canvas".split()
+)
 #: A new element of these kinds ends one of the same kind that was left open.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "option": {"option"}}
 NAMING = ("class", "id", "role")
@@ -65,7 +68,7 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.silent:
-            self.silent = "" if tag == self.silent else self.silent
+            self.silent = "" if tag in (self.silent, "head") else self.silent
         elif tag == "a":
             self.in_link = False
         elif tag in BLOCK_TAGS:

@@ -204,6 +204,16 @@ def test_main_text_of_unseen_pages(spark):
     assert found[2].text == found[3].text == ""
 
 
+def test_main_text_keeps_formulas_and_pages_without_a_body(spark):
+    start = "<html><head><title>T</title><noscript><p>Scripts are off.</p></noscript>"
+    formula = "<math><semantics><mrow><mi>v</mi><mo>=</mo><mi>s</mi><mo>/</mo><mi>t</mi></mrow><annotation>\\frac st</annotation></semantics></math>"
+    text = "<article><h1>Old mills</h1><p>The wheel turns at {} all day long, and yet people come to look.</p></article>"
+    pages = [f"{start}</head><body>{text.format(formula)}</body></html>", start + text.format("v=s/t"), f"{start}</head>{text.format('v=s/t')}"]
+    rows = spark.createDataFrame([(n, "u", page) for n, page in enumerate(pages)], "page_id long, url string, html string")
+    expected = "Old mills\n\nThe wheel turns at v=s/t all day long, and yet people come to look."
+    assert [row.text for row in main_text.extract_pages(rows).orderBy("page_id").collect()] == [expected] * 3
+
+
 def test_labeller_slopes_match_differences():
     rng = np.random.default_rng(0)
     model = main_text.BlockLabeller()
