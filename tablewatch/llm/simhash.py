@@ -111,6 +111,12 @@ def close_fingerprints(fingerprints: DataFrame, distance: int = 3) -> DataFrame:
             return found
 
 
+def _rooted(different: DataFrame, distance: int) -> DataFrame:
+    """Add ``root`` to different fingerprints: the same for all that reach each other over links."""
+    roots = components(close_fingerprints(different, distance)).withColumnsRenamed({"node": "fingerprint"})
+    return different.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(documents: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
     """One row per document: doc_id, fingerprint (16 hex digits), component_id.
 
@@ -122,8 +128,7 @@ def near_duplicates(documents: DataFrame, words: int = 3, distance: int = 3) ->
     """
     hashed = documents.select("doc_id", simhash(F.col("text"), words).alias("fingerprint")).checkpoint()
     different = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
-    roots = components(close_fingerprints(different, distance)).withColumnsRenamed({"node": "fingerprint"})
-    rooted = different.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = _rooted(different, distance)
     named = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
     members = rooted.join(named, "root").select("fingerprint", "component_id")
     return hashed.join(members, "fingerprint").select(
@@ -132,11 +137,19 @@ def near_duplicates(documents: DataFrame, words: int = 3, distance: int = 3) ->
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
-    """The documents without near-duplicates: of each component the one with the smallest doc_id stays.
+    """The documents without near-duplicates: of each component one with the smallest doc_id stays.
 
-    Of rows that repeat a doc_id one stays; rows without a doc_id all stay.
+    Rows that repeat a doc_id are judged by their own texts, so those with unrelated texts
+    may all stay.  Rows without a doc_id all stay.
     """
-    copies = near_duplicates(documents, words, distance).where("doc_id <> component_id").select("doc_id")
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    kept = documents.join(copies, "doc_id", "left_anti").withColumn("_repeat", repeat)
+    text_hash = F.xxhash64("text").alias("_text_hash")
+    hashed = documents.select("doc_id", text_hash, simhash(F.col("text"), words).alias("fingerprint")).checkpoint()
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "_text_hash"))
+    rooted = _rooted(hashed.groupBy("fingerprint").agg(F.min(named).alias("least")), distance)
+    least = rooted.groupBy("root").agg(F.min("least").alias("least")).where("least is not null")
+    # doc_id and text find the row again, so that no task has to hold all rows of a large component
+    key = ["doc_id", "_text_hash"]
+    marked = documents.select("*", text_hash).join(least.select("least.*", F.lit(True).alias("_stays")), key, "left")
+    repeat = F.row_number().over(Window.partitionBy(*key).orderBy("doc_id"))
+    kept = marked.where("_stays or doc_id is null").withColumn("_repeat", repeat)
     return kept.where("_repeat = 1 or doc_id is null").select(*(f"`{name}`" for name in documents.columns))

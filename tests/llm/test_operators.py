@@ -136,6 +136,14 @@ def test_near_duplicates(documents, no_documents):
     assert simhash.near_duplicates(no_documents).count() == 0
 
 
+def test_rows_of_one_id_are_judged_by_their_texts(spark):
+    mills, rivers, wheels = (" ".join(random.Random(n).choices(WORDS, k=40)) for n in range(3))
+    rows = [(1, mills), (2, mills), (2, rivers), (3, rivers), (4, wheels), (4, wheels), (4, mills), (None, mills), (None, mills), (5, None), (5, "")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted((row.doc_id or 0, row.text or "") for row in kept)
+    assert found == [(0, mills), (0, mills), (1, mills), (2, rivers), (4, wheels), (5, "")]
+
+
 def test_large_buckets_are_split_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(simhash, "BUCKET", 4)
     values = [sum(1 << 9 * bit for bit in range(n)) for n in range(7)] + [n << 40 for n in range(16)]
