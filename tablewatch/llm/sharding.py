@@ -34,7 +34,9 @@ def _spread_labels(pieces: DataFrame, shards: int, even: float, rounds: int) ->
     """Move linked pieces towards the main shard of their text under each shard's quota."""
     for step in range(rounds):
         held = pieces.groupBy("text_hash", "shard").agg(F.sum("bytes").alias("held"))
-        main = held.groupBy("text_hash").agg(F.max_by("shard", F.struct("held", "shard")).alias("main"), F.sum("held").alias("group_bytes"))
+        # shards that hold equally much of a text are chosen by hash, so that no shard draws more than others
+        most = F.struct("held", F.xxhash64("text_hash", "shard"), "shard")
+        main = held.groupBy("text_hash").agg(F.max_by("shard", most).alias("main"), F.sum("held").alias("group_bytes"))
         wishes = pieces.join(main, "text_hash")
         moves = F.col("main") != F.col("shard")
         room = dict.fromkeys(range(shards), even)

@@ -117,6 +117,13 @@ def test_shards_are_even_and_keep_copies(documents, no_documents):
     assert sharding.shard_documents(no_documents, shards=4).count() == 0
 
 
+def test_pairs_of_copies_meet_on_any_shard(spark):
+    rows = [(n, f"copied {n // 2:04}" if n < 600 else f"single {n:04}") for n in range(1000)]
+    dealt = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), shards=8).toPandas()
+    assert dealt[dealt.doc_id < 600].groupby("text_crc32").shard.nunique().max() == 1
+    assert dealt.groupby("shard")["size"].sum().nunique() == 1
+
+
 def brute_simhash(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[n : n + 3]) for n in range(len(words) - 2)] or ([b" ".join(words)] if words else [])
