@@ -128,15 +128,20 @@ def _open(folder: str, shard: str):
     return store.open_input_file(f"{path}.ids"), index, PerfectHash(index["sizes"], bits)
 
 
+def _entries(index: dict, table: PerfectHash, wanted: np.ndarray) -> np.ndarray:
+    """The index entry of each key, given by its fingerprint; -1 for a key that the shard does not hold."""
+    slots = table.slots(wanted)
+    return np.where((slots >= 0) & (index["fingerprints"][slots] == wanted), slots, -1)
+
+
 def read_document(spark: SparkSession, folder: str, doc_id: int) -> np.ndarray | None:
     """The ids of one document, found by its key; None if no shard holds it."""
     holds = F.lit(doc_id).between(F.coalesce("first_key", F.lit(-(1 << 63))), F.col("last_key"))
     for shard in spark.read.parquet(f"{folder}/manifest").where(holds).collect():
         ids, index, table = _open(folder, shard.shard)
         with ids:
-            wanted = fingerprint(np.asarray([doc_id]))
-            slot = int(table.slots(wanted)[0])
-            if slot >= 0 and index["fingerprints"][slot] == wanted[0]:
+            slot = int(_entries(index, table, fingerprint(np.asarray([doc_id])))[0])
+            if slot >= 0:
                 size = index["kind"].itemsize
                 ids.seek(size * int(index["starts"][slot]))
                 return np.frombuffer(ids.read(size * int(index["lengths"][slot])), index["kind"])
@@ -144,13 +149,21 @@ def read_document(spark: SparkSession, folder: str, doc_id: int) -> np.ndarray |
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents of a folder: doc_id, start (ids of all documents before it), n_tokens, ids (32 bits each)."""
+    """All documents of a folder: doc_id, start (ids of all documents before it), n_tokens, ids (32 bits each).
+
+    Every key is looked up by the shard's hash, and one that is not found is an error.  Only
+    later rows of a repeated key and rows without a key are taken as they lie in the index.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch.to_pylist():
-                file, index, _ = _open(folder, shard["shard"])
-                order = np.argsort(index["starts"])
+                file, index, table = _open(folder, shard["shard"])
+                slots = int(index["slots"])
+                entries = np.append(_entries(index, table, index["fingerprints"][:slots]), np.arange(slots, len(index["starts"])))
+                if (entries < 0).any():
+                    raise ValueError(f"{shard['shard']}: the index does not find {(entries < 0).sum()} of its keys")
+                order = entries[np.argsort(index["starts"][entries])]
                 keys, lengths = key_of(index["fingerprints"])[order], index["lengths"][order]
                 starts, known = index["starts"][order], index["known"][order]
                 wide = lambda n: np.frombuffer(file.read(index["kind"].itemsize * int(n)), index["kind"]).astype("<u4").tobytes()

@@ -4,6 +4,7 @@ All texts, pages and vectors here are made up for the tests.
 """
 
 import hashlib
+import io
 import os
 import random
 import re
@@ -12,6 +13,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import xxhash
+from pyarrow import fs
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -96,6 +98,22 @@ def test_token_shards_keep_order_and_keys(spark, documents, no_documents):
     assert token_shards.shard_listing(no_documents, shared_scratch_dir(spark), tokenizer("byte_bpe_50k.json")).count() == 0
 
 
+def test_reading_shards_looks_every_key_up(spark, documents):
+    folder = shared_scratch_dir(spark)
+    token_shards.write_shards(documents, folder, tokenizer("byte_bpe_50k.json"))
+    name = spark.read.parquet(f"{folder}/manifest").orderBy(F.desc("documents")).first().shard
+    store, path = fs.FileSystem.from_uri(f"{folder}/{name}.idx")
+    with store.open_input_file(path) as file:
+        index = dict(np.load(io.BytesIO(file.read())))
+    index["bits"] = np.zeros_like(index["bits"])  # a hash damaged on purpose for this test
+    damaged = io.BytesIO()
+    np.savez(damaged, **index)
+    with store.open_output_stream(path) as file:
+        file.write(damaged.getvalue())
+    with pytest.raises(Exception, match="does not find"):
+        token_shards.read_shards(spark, folder).collect()
+
+
 def test_mix_meets_targets(documents, no_documents):
     mixed = mixing.mix(documents, ["doc_id", "source", "row"], parts=4).toPandas()
     words = [len(re.findall(r"[^\x20\x09-\x0D]+", text or "")) for text in texts()]
