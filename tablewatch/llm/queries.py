@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.llm import byte_bpe, main_text, minhash, mixing, quality, sharding, simhash, token_count, token_shards, vector_search
+from tablewatch.llm import backoff_lm, byte_bpe, main_text, minhash, mixing, quality, sharding, simhash, token_count, token_shards, vector_search
 from tablewatch.sources.catalog import shared_scratch_dir
 
 
@@ -72,3 +72,9 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def edited_likeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """MinHash fingerprints of every document and of an edited copy, and how alike they are."""
     return minhash.edited_likeness(read(spark, sf_dir, "documents"))
+
+
+def text_log_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is to a model that learns from nine tenths of them: doc_id, held_out, score and counts."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(True))
+    return backoff_lm.score_texts(read(spark, sf_dir, "documents"), held_out)
