@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.llm import backoff_lm, byte_bpe, main_text, minhash, mixing, quality, sharding, simhash, token_count, token_shards, vector_search
+from tablewatch.llm import backoff_lm, byte_bpe, main_text, minhash, mixing, quality, sharding, simhash, token_align, token_count, token_shards, vector_search
 from tablewatch.sources.catalog import shared_scratch_dir
 
 
@@ -78,3 +78,8 @@ def text_log_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely every document is to a model that learns from nine tenths of them: doc_id, held_out, score and counts."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(True))
     return backoff_lm.score_texts(read(spark, sf_dir, "documents"), held_out)
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their links are in all documents."""
+    return token_align.align_documents(read(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
