@@ -25,27 +25,30 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewatch.llm.memory import Memory
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The split pattern always cuts before a space between two characters that are not white space.
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
 #: Between such characters a single line feed is a match of its own.
 LINE_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
-#: Words whose ids a worker remembers, at about 200 bytes each.
-REMEMBERED = 750_000
+#: Bytes that a worker may take to remember words and pairs of tokens, over all tables together.
+REMEMBERED = 192 << 20
 END_MARKS = "!$%&*#,.:;?"
 
 
 class ByteBpe:
     """Encoder for one vocabulary of byte strings and their ranks."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], memory: Memory):
+        self.memory = memory
         self.ids = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self.entries = {rank: token for token, rank in self.ids.items()}
         self.finder = ahocorasick.Automaton()
         for token, rank in self.ids.items():
             self.finder.add_word(token, (len(token), rank))
         self.finder.make_automaton()
-        self._apart: dict[tuple[int | None, int], bool] = {}
+        self._apart: dict[tuple[int | None, int], bool] = memory.share({})
         self._shorter: dict[int, int | None] = {}
 
     def merge(self, piece: str) -> list[str]:
@@ -62,8 +65,7 @@ class ByteBpe:
         """Whether two neighbouring tokens stay as they are when their bytes are merged; remembered."""
         if (known := self._apart.get((left, right))) is None:
             wanted = [self.entries[right]] if left is None else [self.entries[left], self.entries[right]]
-            if len(self._apart) >= REMEMBERED:
-                self._apart.clear()
+            self.memory.add(200)
             known = self._apart[left, right] = self.merge("".join(wanted)) == wanted
         return known
 
@@ -109,8 +111,9 @@ class WordMemory(dict):
     so a word and its marks are looked up apart.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], lead: str):
-        self.encode, self.lead = encode, lead
+    def __init__(self, encode: Callable[[str], bytes], lead: str, memory: Memory):
+        self.encode, self.lead, self.memory = encode, lead, memory
+        memory.share(self)
         self.marks = lru_cache(maxsize=1 << 12)(encode)
 
     def __missing__(self, word: str) -> bytes:
@@ -119,8 +122,7 @@ class WordMemory(dict):
             return self[stem] + self.marks(word[len(stem) :])
         packed = self.encode(self.lead + word)
         if len(word) < 64:
-            if len(self) >= REMEMBERED:
-                self.clear()
+            self.memory.add(220 + len(word) + len(packed))
             self[word] = packed
         return packed
 
@@ -134,12 +136,13 @@ def encode_words(text: str, first_words: WordMemory, later_words: WordMemory) ->
 class TextCoder:
     """Encodes whole texts with a rank file and a split pattern, and decodes ids."""
 
-    def __init__(self, path: str, pattern: str = SPLIT_PATTERN):
+    def __init__(self, path: str, pattern: str = SPLIT_PATTERN, remembered: int = REMEMBERED):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.coder = ByteBpe(ranks)
+        memory = Memory(remembered)
+        self.coder = ByteBpe(ranks, memory)
         self.pattern = regex.compile(pattern)
-        self.words = WordMemory(self.encode_part, ""), WordMemory(self.encode_part, " ")
+        self.words = WordMemory(self.encode_part, "", memory), WordMemory(self.encode_part, " ", memory)
         self.tokens = {rank: token for token, rank in ranks.items()}
 
     def encode_part(self, text: str) -> bytes:
@@ -156,8 +159,8 @@ class TextCoder:
 
 
 @lru_cache(maxsize=2)
-def _coder(path: str, pattern: str) -> TextCoder:
-    return TextCoder(path, pattern)
+def _coder(path: str, pattern: str, remembered: int) -> TextCoder:
+    return TextCoder(path, pattern, remembered)
 
 
 def _encoded(coder: TextCoder, texts: pa.Array) -> pa.ListArray:
@@ -170,19 +173,19 @@ def _decoded(coder: TextCoder, lists: pa.ListArray) -> pa.Array:
     return pa.array([coder.decode(ids.values.to_numpy()) if ids.is_valid else b"" for ids in lists], pa.binary())
 
 
-def decode(ids: Column, rank_file: str, pattern: str = SPLIT_PATTERN) -> Column:
+def decode(ids: Column, rank_file: str, pattern: str = SPLIT_PATTERN, remembered: int = REMEMBERED) -> Column:
     """The bytes that a column of token ids stands for; null ids give no bytes."""
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = _coder(rank_file, pattern)
+        coder = _coder(rank_file, pattern, remembered)
         for lists in batches:
             yield _decoded(coder, lists)
 
     return decoded(ids)
 
 
-def encode(text: Column, rank_file: str, pattern: str = SPLIT_PATTERN) -> Column:
+def encode(text: Column, rank_file: str, pattern: str = SPLIT_PATTERN, remembered: int = REMEMBERED) -> Column:
     """Struct of a text column's token ids and the bytes they decode to; a null text has none.
 
     Both come from one function, so that a task needs one Python worker, not two.
@@ -190,7 +193,7 @@ def encode(text: Column, rank_file: str, pattern: str = SPLIT_PATTERN) -> Column
 
     @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = _coder(rank_file, pattern)
+        coder = _coder(rank_file, pattern, remembered)
         for texts in batches:
             ids = _encoded(coder, texts)
             yield pa.StructArray.from_arrays([ids, _decoded(coder, ids)], ["ids", "decoded"])
@@ -198,13 +201,14 @@ def encode(text: Column, rank_file: str, pattern: str = SPLIT_PATTERN) -> Column
     return encoded(text)
 
 
-def encode_documents(documents: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_documents(documents: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, remembered: int = REMEMBERED) -> DataFrame:
     """One row per document: doc_id, ids, n_tokens, decoded (the bytes that the ids give back).
 
     A null or empty text has no ids and decodes to no bytes.  Repeated rows are encoded
-    each, other columns are ignored, and an empty table gives an empty result.
+    each, other columns are ignored, and an empty table gives an empty result.  Each Python
+    worker remembers words in at most ``remembered`` bytes.
     """
-    coded = documents.select("doc_id", encode(F.col("text"), rank_file, pattern).alias("coded"))
+    coded = documents.select("doc_id", encode(F.col("text"), rank_file, pattern, remembered).alias("coded"))
     return coded.select("doc_id", "coded.ids", F.size("coded.ids").cast("bigint").alias("n_tokens"), "coded.decoded")
 
 

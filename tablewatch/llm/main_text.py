@@ -10,18 +10,18 @@ trained on made-up pages whose article is known.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import lru_cache
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.llm.page_blocks import Block, page_blocks
+from tablewatch.llm.page_blocks import PATH_SIZE, Block, bucket, page_blocks
 from tablewatch.llm.training_pages import MARK, training_pages
 
-PATH_SIZE, WORD_SIZE, MEASURES = 160, 48, 5
+WORD_SIZE, MEASURES = 48, 5
 INPUT = PATH_SIZE + WORD_SIZE + MEASURES
 HIDDEN = 24
 TRAINING_PAGES = 2400
@@ -31,19 +31,14 @@ BATCH = 32
 GROUP_BLOCKS = 8192
 
 
-@lru_cache(maxsize=1 << 16)
-def _bucket(word: str, size: int) -> int:
-    return crc32(word.encode("utf-8", "replace")) % size
-
-
 def block_vectors(blocks: list[Block]) -> np.ndarray:
     """One row for each block: path names, words, and length, links, full stops, capitals and place."""
     rows = np.zeros((len(blocks), INPUT), np.float32)
     for n, (row, block) in enumerate(zip(rows, blocks)):
-        for name in {*block.path, f"last {block.path[-1]}" if block.path else ""}:
-            row[_bucket(name, PATH_SIZE)] = 1
+        row[:PATH_SIZE] = np.frombuffer(block.path, np.uint8)
+        row[bucket(f"last {block.last}" if block.last else "", PATH_SIZE)] = 1
         words = block.text.split()
-        counts = np.bincount([_bucket(word.lower(), WORD_SIZE) for word in words], minlength=WORD_SIZE)
+        counts = np.bincount([bucket(word.lower(), WORD_SIZE) for word in words], minlength=WORD_SIZE)
         row[PATH_SIZE : PATH_SIZE + WORD_SIZE] = counts / len(words) ** 0.5 / 2
         size = len(block.text)
         row[-MEASURES:] = np.log1p(size) / 5, min(1, block.link_chars / size), block.text.count(".") / len(words), sum(map(str.isupper, words)) / len(words), n / len(blocks)
@@ -55,7 +50,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class BlockLabeller:
-    """Weights of both directions and of the output; ``read`` keeps what training needs."""
+    """Weights of both directions and of the output."""
 
     def __init__(self, seed: int = 0):
         random = np.random.default_rng(seed)
@@ -67,8 +62,8 @@ class BlockLabeller:
         self.weights["out"], self.weights["out_bias"] = random.normal(0, 0.2, 2 * HIDDEN), np.zeros(1)
         self.weights = {name: value.astype(np.float32) for name, value in self.weights.items()}
 
-    def _read(self, x: np.ndarray, there: np.ndarray, way: str) -> tuple[np.ndarray, list]:
-        """States for x (time, page, input); where no block is there, the state stays empty."""
+    def _read(self, x: np.ndarray, there: np.ndarray, way: str, training: bool = False) -> tuple[np.ndarray, list]:
+        """States for x (time, page, input), and what training needs; where no block is there, the state stays empty."""
         gates_in = x @ self.weights[f"in_{way}"] + self.weights[f"bias_{way}"]
         states, kept = np.zeros((*x.shape[:2], HIDDEN), np.float32), []
         state = cell = np.zeros((x.shape[1], HIDDEN), np.float32)
@@ -80,7 +75,8 @@ class BlockLabeller:
             cell = (keep * before + take * new) * there[t]
             bent = np.tanh(cell)
             state = give * bent
-            kept.append((t, take, keep, give, new, before, last, bent))
+            if training:
+                kept.append((t, take, keep, give, new, before, last, bent))
             states[t] = state
         return states, kept
 
@@ -101,7 +97,7 @@ class BlockLabeller:
 
     def slopes(self, x: np.ndarray, there: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean log loss over all blocks."""
-        read = {way: self._read(x, there, way) for way in "fb"}
+        read = {way: self._read(x, there, way, training=True) for way in "fb"}
         both = np.concatenate([read[way][0] for way in "fb"], 2)
         error = (_sigmoid(both @ self.weights["out"] + self.weights["out_bias"]) - labels) * there[..., 0] / there.sum()
         slopes = {"out": np.einsum("tp,tph->h", error, both), "out_bias": np.asarray([error.sum()])}
@@ -135,7 +131,7 @@ def labelled_blocks(pages: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     for page in pages:
         if blocks := page_blocks(page):
             labels = np.asarray([[MARK in block.text] for block in blocks], np.float32)
-            found.append((block_vectors([Block(b.path, b.text.replace(MARK, ""), b.link_chars) for b in blocks]), labels))
+            found.append((block_vectors([replace(b, text=b.text.replace(MARK, "")) for b in blocks]), labels))
     return found
 
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.llm import backoff_lm, byte_bpe, main_text, minhash, mixing, quality, sharding, simhash, token_align, token_count, token_shards, vector_search
+from tablewatch.llm import backoff_lm, byte_bpe, lexical_search, main_text, minhash, mixing, quality, sharding, simhash, token_align, token_count, token_shards, vector_search
 from tablewatch.sources.catalog import shared_scratch_dir
 
 
@@ -83,3 +83,8 @@ def text_log_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, and how usual their links are in all documents."""
     return token_align.align_documents(read(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fifty documents that share most with every benchmark item: item_id, rank, doc_id, score."""
+    return lexical_search.rank_documents(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))

@@ -140,16 +140,18 @@ def drop_near_duplicates(documents: DataFrame, words: int = 3, distance: int = 3
     """The documents without near-duplicates: of each component one with the smallest doc_id stays.
 
     Rows that repeat a doc_id are judged by their own texts, so those with unrelated texts
-    may all stay.  Rows without a doc_id all stay.
+    may all stay; of exact repeats one stays.  Rows without a doc_id all stay.  A null text is
+    empty, and texts without words are near-duplicates of each other.  All columns are
+    returned as they were, whatever their names, and an empty table stays empty.
     """
-    text_hash = F.xxhash64("text").alias("_text_hash")
-    hashed = documents.select("doc_id", text_hash, simhash(F.col("text"), words).alias("fingerprint")).checkpoint()
-    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "_text_hash"))
+    # each document travels in one column, so its own columns may have any name
+    rows = documents.select(F.struct("*").alias("document"), "doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
+    hashed = rows.select("doc_id", "text_hash", simhash(F.col("text"), words).alias("fingerprint")).checkpoint()
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))
     rooted = _rooted(hashed.groupBy("fingerprint").agg(F.min(named).alias("least")), distance)
     least = rooted.groupBy("root").agg(F.min("least").alias("least")).where("least is not null")
     # doc_id and text find the row again, so that no task has to hold all rows of a large component
-    key = ["doc_id", "_text_hash"]
-    marked = documents.select("*", text_hash).join(least.select("least.*", F.lit(True).alias("_stays")), key, "left")
-    repeat = F.row_number().over(Window.partitionBy(*key).orderBy("doc_id"))
-    kept = marked.where("_stays or doc_id is null").withColumn("_repeat", repeat)
-    return kept.where("_repeat = 1 or doc_id is null").select(*(f"`{name}`" for name in documents.columns))
+    key = ["doc_id", "text_hash"]
+    marked = rows.join(least.select("least.*", F.lit(True).alias("stays")), key, "left").where("stays or doc_id is null")
+    numbered = marked.withColumn("repeat", F.row_number().over(Window.partitionBy(*key).orderBy("doc_id")))
+    return numbered.where("repeat = 1 or doc_id is null").select("document.*")

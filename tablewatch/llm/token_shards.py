@@ -29,10 +29,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tablewatch.llm.byte_bpe import WordMemory, encode_words
+from tablewatch.llm.memory import Memory
 from tablewatch.llm.perfect_hash import PerfectHash, fingerprint, key_of
 
 MANIFEST = "shard string, first_key bigint, last_key bigint, documents bigint, ids bigint"
 READ_IDS = 1 << 20
+#: Bytes that a worker may take to remember words.
+REMEMBERED = 320 << 20
 #: A word of Latin letters, which the split pattern never cuts.
 LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
@@ -54,7 +57,8 @@ def _words(path: str) -> tuple[WordMemory, WordMemory]:
             return array(kind, [token.id for token in merges.tokenize(text.translate(spelled))]).tobytes()
         return array(kind, tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    return WordMemory(encode, ""), WordMemory(encode, " ")
+    memory = Memory(REMEMBERED)
+    return WordMemory(encode, "", memory), WordMemory(encode, " ", memory)
 
 
 def encode_text(text: str, tokenizer_file: str) -> bytes:

@@ -51,6 +51,10 @@ class _Writer:
         text = " ".join(words)
         return text.upper() if self.chance(0.04) else text[:1].upper() + text[1:] + self.one((".", ".", ".", "", "!"))
 
+    def stutter(self) -> str:
+        """A text that says each of a few words many times over."""
+        return " ".join(" ".join([word] * self.random.randint(1, 40)) for word in self.random.choices(self.lexicon, k=self.random.randint(1, 12)))
+
     def wrap(self, elements: str, inner: str) -> str:
         tags: list[str] = []
         for word in elements.split():
@@ -82,8 +86,13 @@ class _Writer:
 
     def article(self) -> str:
         parts = [f"<h1>{MARK}{self.words(2, 14)}</h1>"] if self.chance(0.8) else []
+        dull = self.chance(0.12)
         for _ in range(self.random.randint(1, 13)):
             text = MARK + self.words(*self.one(((1, 4), (5, 40), (20, 120), (40, 250))))
+            if dull and self.chance(0.4):
+                text = MARK + self.stutter()
+            elif dull and self.chance(0.2):
+                parts += [f"<p>{MARK}{self.words(1, 12)}</p>"] * self.random.randint(2, 15)
             form = self.one(("<p>{}</p>",) * 8 + ("<p>{}", "<p><b>{}<br>", "<h2>{}</h2>", "<blockquote>{}</blockquote>", "<ul><li>{}</li></ul>", "<div>{}</div>", "<pre>{}</pre>", '<p>{} <a href="/x">that</a> too.</p>'))
             parts.append(form.replace("{}", text))
             if self.chance(0.05):
