@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,10 +25,14 @@ def to_date_value(value: dt.date | str) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
-def run_date(as_of: dt.date | str | None = None) -> Column:
-    """The run date as a literal; ``None`` resolves the clock once, in Python."""
-    day = dt.date.today() if as_of is None else to_date_value(as_of)
-    return F.lit(day)
+def run_time(spark: SparkSession) -> str:
+    """The present second on the session's clock, as text in the session's time zone."""
+    return spark.range(1).select(F.date_trunc("SECOND", F.current_timestamp()).cast("string")).first()[0]
+
+
+def run_date(spark: SparkSession, as_of: dt.date | str | None = None) -> dt.date:
+    """The date of a run: ``as_of``, or today in the session's time zone."""
+    return to_date_value(run_time(spark)[:10] if as_of is None else as_of)
 
 
 def days_before(day: dt.date | str, n: int) -> dt.date:
@@ -36,11 +40,6 @@ def days_before(day: dt.date | str, n: int) -> dt.date:
     return to_date_value(day) - dt.timedelta(days=n)
 
 
-def age_in_days(end: Column, start: Column) -> Column:
-    """Whole days from ``start`` to ``end`` (an int, like ``datediff``)."""
-    return F.datediff(end, start)
-
-
 def leading_date(text: Column) -> Column:
     """Date of a loosely formatted string, or NULL when it has none.
 
@@ -75,8 +74,8 @@ def on_day(col: Column, data_type: T.DataType, day: dt.date | str) -> Column:
     """Predicate: the value falls on ``day``.
 
     Date and timestamp columns get a plain comparison or a half-open range so
-    the predicate reaches the Parquet scan as a pushed filter; strings are
-    parsed with :func:`leading_date`.
+    the predicate reaches the Parquet scan as a pushed filter; strings are parsed
+    with :func:`leading_date` where a pushed range of text lets them through.
     """
     return in_days(col, data_type, day, day)
 
@@ -93,7 +92,11 @@ def in_days(col: Column, data_type: T.DataType, first: dt.date | str, last: dt.d
         return (col >= _day_start(first, data_type)) & (col < _day_start(after, data_type))
     if not isinstance(data_type, T.StringType):
         raise TypeError(f"a {data_type.simpleString()} column holds no dates")
-    return leading_date(col).between(F.lit(first), F.lit(last))
+    # text that begins with a date sorts as its date does, so a plain range can skip row groups; text with blanks
+    # in front sorts before "!" and has to be parsed in any case
+    after = last + dt.timedelta(days=1)
+    near = ((col >= first.isoformat()) & (col < after.isoformat())) | ((col >= " ") & (col < "!"))
+    return near & leading_date(col).between(F.lit(first), F.lit(last))
 
 
 def month_key(day: Column) -> Column:

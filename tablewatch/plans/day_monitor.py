@@ -33,13 +33,8 @@ from tablewatch.plans.registry import (
     resolve_column,
     sync_registry,
 )
-from tablewatch.sources.catalog import (
-    shared_scratch_dir,
-    append_partitioned,
-    ensure_table,
-    refresh_stats,
-    table_scan,
-)
+from tablewatch.sources.catalog import append_partitioned, ensure_table, refresh_stats, shared_scratch_dir, table_scan
+from tablewatch.sources.claims import claimed
 from tablewatch.sources.schemas import COUNT_HISTORY_SCHEMA
 
 HISTORY_COLUMNS = [f.name for f in COUNT_HISTORY_SCHEMA.fields]
@@ -111,17 +106,20 @@ def record_day_snapshot(
     """Append yesterday's counts for registry tables not yet recorded; return the history.
 
     Safe to rerun: tables already counted for the day are skipped without
-    scanning them, and nothing is written when nothing is pending.  All tables
-    and columns are checked before anything is written.
+    scanning them, and nothing is written when nothing is pending.  Of several runs
+    at the same time each table is counted by one.  All tables and columns are
+    checked before anything is written.
     """
     count_date = to_date_value(as_of) - dt.timedelta(days=1)
     entries = registry_entries(registry)
     check_entries(spark, entries)
-    history = ensure_history_table(spark, history_table, location)
-    pending_rows = pending_frame(entries_frame(spark, entries), history, count_date).collect()
-    pending = sorted(Entry(*r) for r in pending_rows)
-    if pending:
-        _append(spark, snapshot_for(spark, pending, count_date), history_table, analyze)
+    ensure_history_table(spark, history_table, location)
+    with claimed(spark, history_table, [count_date]):
+        history = table_scan(spark, history_table)
+        pending_rows = pending_frame(entries_frame(spark, entries), history, count_date).collect()
+        pending = sorted(Entry(*r) for r in pending_rows)
+        if pending:
+            _append(spark, snapshot_for(spark, pending, count_date), history_table, analyze)
     return table_scan(spark, history_table)
 
 
@@ -147,7 +145,14 @@ def backfill_day_counts(
         return spark.createDataFrame([], COUNT_HISTORY_SCHEMA)
     entries = registry_entries(registry)
     check_entries(spark, entries)
-    history = ensure_history_table(spark, history_table, location)
+    ensure_history_table(spark, history_table, location)
+    with claimed(spark, history_table, [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]):
+        return _fill(spark, entries, history_table, first, last, analyze)
+
+
+def _fill(spark: SparkSession, entries: list[Entry], history_table: str, first: dt.date, last: dt.date, analyze: bool) -> DataFrame:
+    """Append the counts that the history lacks from ``first`` to ``last``, and return them."""
+    history = table_scan(spark, history_table)
     keys = ["schema_name", "table_name", "count_date"]
     expected = entries_frame(spark, entries).withColumn(
         "count_date", F.explode(F.sequence(F.lit(first), F.lit(last)))

@@ -103,7 +103,8 @@ def register_data_dir(spark: SparkSession, data_dir: str, overrides: dict[str, s
     """Register the directory's tables as ``lake.*`` and ``shared.*`` external tables.
 
     ``overrides`` maps a qualified name to another location (for a writable
-    copy).  Files that are absent are skipped.
+    copy).  Tables without a path are skipped; one that is there but
+    can't be read is an error.
     """
     overrides = overrides or {}
     for schema_name, names in (("lake", LAKE_TABLES), ("shared", SHARED_TABLES)):
@@ -112,7 +113,7 @@ def register_data_dir(spark: SparkSession, data_dir: str, overrides: dict[str, s
             try:
                 register_parquet_table(spark, qualified, overrides.get(qualified, table_path(data_dir, name)))
             except AnalysisException as err:
-                if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                if err.getCondition() != "PATH_NOT_FOUND":
                     raise
 
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.functions.dates import days_before, leading_date, month_start, to_date_value
+from tablewatch.functions.dates import days_before, in_days, leading_date, month_start, run_time, to_date_value
 from tablewatch.operators.profile import date_coverage
 from tablewatch.sources.catalog import location_contains, refuse_source, replace_external_table, table_location, table_scan
 
@@ -35,16 +35,16 @@ def lookback_rows(
 ) -> DataFrame:
     """Source rows dated from ``as_of - days_lookback`` to ``as_of`` (both included), with audit columns.
 
-    ``processing_time`` is ``run_ts`` on every row (resolved once; the clock
-    when omitted) and ``month_partition`` is midnight on the first of the
+    ``processing_time`` is ``run_ts`` on every row (resolved once; the session's
+    clock when omitted) and ``month_partition`` is midnight on the first of the
     row's month, without time zone.
     """
     as_of = to_date_value(as_of)
-    run_ts = run_ts if run_ts is not None else dt.datetime.now().replace(microsecond=0)
-    day = leading_date(F.col(date_column))
+    run_ts = run_ts if run_ts is not None else run_time(source.sparkSession)
+    text = F.col(date_column)
     return (
-        source.withColumn("_day", day)
-        .where(F.col("_day").between(F.lit(days_before(as_of, days_lookback)), F.lit(as_of)))
+        source.where(in_days(text, source.schema[date_column].dataType, days_before(as_of, days_lookback), as_of))
+        .withColumn("_day", leading_date(text))
         .select(
             F.col("_day").alias("event_date"),
             "region",
@@ -67,15 +67,15 @@ def lookback_extract(
 ) -> DataFrame:
     """Extract the last ``days_lookback`` days of sales and replace the target table.
 
-    ``source`` is a DataFrame or the name of a catalog table.  The target is written
-    unpartitioned at ``target_path``; a target path, or an existing target table, that
+    ``source`` is a DataFrame or the name of a catalog table.  Each extract is a new version
+    of the target, unpartitioned, under ``target_path``; if it fails, the last one stays.  A target path, or an existing target table, that
     is (or lies inside) the source is rejected before anything is dropped.
     Returns the saved table, so a rerun returns exactly what was written.
     """
-    if isinstance(source, str):
-        source = table_scan(spark, source)
+    name = source if isinstance(source, str) else None
+    source = table_scan(spark, source) if name else source
     for path in filter(None, (target_path, table_location(spark, target_table))):
-        refuse_source(source, path)
+        refuse_source(source, path, name)
     rows = lookback_rows(source, as_of, days_lookback, run_ts)
     replace_external_table(rows, target_table, target_path)
     return table_scan(spark, target_table)
@@ -101,13 +101,13 @@ def undated_rows(source: DataFrame, date_column: str = "event_date") -> DataFram
 
 
 def extract_quarantine(
-    spark: SparkSession, source: DataFrame, quarantine_path: str, date_column: str = "event_date"
+    spark: SparkSession, source: DataFrame, quarantine_path: str, date_column: str = "event_date", source_table: str | None = None
 ) -> DataFrame:
     """Write the rows without a readable date beside the extract and return them as saved.
 
     A quarantine that would overwrite the source is rejected before anything is written.
     """
-    refuse_source(source, quarantine_path)
+    refuse_source(source, quarantine_path, source_table)
     undated_rows(source, date_column).write.mode("overwrite").parquet(quarantine_path)
     return spark.read.schema(source.schema).parquet(quarantine_path)
 
@@ -130,11 +130,11 @@ def named_source_extract(
     """
     source = table_scan(spark, source_table)
     for path in (target_path, quarantine_path):
-        refuse_source(source, path)
+        refuse_source(source, path, source_table)
     if location_contains(target_path, quarantine_path) or location_contains(quarantine_path, target_path):
         raise ValueError(f"the extract and its quarantine need places of their own: {target_path!r}, {quarantine_path!r}")
-    lookback_extract(spark, source, target_table, target_path, as_of, days_lookback, run_ts)
-    extract_quarantine(spark, source, quarantine_path)
+    lookback_extract(spark, source_table, target_table, target_path, as_of, days_lookback, run_ts)
+    extract_quarantine(spark, source, quarantine_path, source_table=source_table)
 
     last, first = to_date_value(as_of), days_before(as_of, days_lookback)
     day = F.col("day")

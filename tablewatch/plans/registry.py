@@ -20,12 +20,10 @@ from tablewatch.functions.columns import quote_identifier
 from tablewatch.functions.dates import to_date_value
 from tablewatch.operators.profile import union_counts
 from tablewatch.sources.catalog import (
-    drop_registration,
-    ensure_table,
-    overwrite_partitioned,
-    same_location,
+    base_location,
+    ensure_database,
+    replace_external_table,
     table_exists,
-    table_location,
     table_scan,
 )
 from tablewatch.sources.schemas import REGISTRY_SCHEMA
@@ -107,16 +105,15 @@ def sync_registry(
     """Stamp the configured entries with ``as_of`` and replace the registry table.
 
     Entries are validated before anything is written; the table is created if
-    absent, replaced whole and partitioned by ``last_updated``.  Returns the
-    registry as read back.
+    absent, replaced whole by a new version under ``location`` and partitioned by
+    ``last_updated``.  Returns the registry as read back.
     """
     day = to_date_value(as_of)
     valid = registry_entries(entries)
-    if location and not same_location(table_location(spark, registry_table) or location, location):
-        drop_registration(spark, registry_table)
-    ensure_table(spark, registry_table, REGISTRY_SCHEMA, ["last_updated"], location)
+    ensure_database(spark, registry_table)
     stamped = spark.createDataFrame([(*e, day) for e in valid], REGISTRY_SCHEMA)
-    overwrite_partitioned(stamped.coalesce(1), registry_table, "last_updated")
+    place = location or base_location(spark, registry_table)
+    replace_external_table(stamped.coalesce(1), registry_table, place, ["last_updated"])
     return table_scan(spark, registry_table)
 
 

@@ -20,6 +20,7 @@ from tablewatch.functions.rules import strip_where
 from tablewatch.operators.profile import rule_profile, union_counts
 from tablewatch.operators.trend import rule_trend_report
 from tablewatch.sources.catalog import append_partitioned, ensure_table, refresh_stats, table_scan
+from tablewatch.sources.claims import claimed
 from tablewatch.sources.schemas import RULE_HISTORY_SCHEMA
 
 HISTORY_COLUMNS = [f.name for f in RULE_HISTORY_SCHEMA.fields]
@@ -113,7 +114,7 @@ def record_rule_snapshot(
 ) -> DataFrame:
     """Append today's profiles for tables not yet profiled today; return the rule history.
 
-    Running twice equals running once.  New profiles are checkpointed before
+    Running twice equals running once, also at the same time.  New profiles are checkpointed before
     the append, so a rule table that is itself the history is profiled from
     its rows before the append.
     """
@@ -121,22 +122,23 @@ def record_rule_snapshot(
     rules = validated_rules(rule_set)
     _profile_frames(spark, rules, day)  # fails on a missing table or column before anything is written
     ensure_table(spark, history_table, RULE_HISTORY_SCHEMA, ["month"], location)
-    history = table_scan(spark, history_table)
-    done = {
-        (r["schema_name"], r["table_name"])
-        for r in history.where((F.col("month") == f"{day:%Y-%m}") & (F.col("count_date") == F.lit(day)))
-        .where(F.col("table_name").isin([rule[1] for rule in rules]))
-        .select("schema_name", "table_name")
-        .distinct()
-        .collect()
-    }
-    pending = [r for r in rules if (r[0], r[1]) not in done]
-    frames = _profile_frames(spark, pending, day)
-    if frames:
-        saved = union_counts(frames).checkpoint(eager=True)
-        append_partitioned(saved.select(*HISTORY_COLUMNS), history_table, "month")
-        if analyze:
-            refresh_stats(spark, history_table)
+    with claimed(spark, history_table, [day]):
+        history = table_scan(spark, history_table)
+        done = {
+            (r["schema_name"], r["table_name"])
+            for r in history.where((F.col("month") == f"{day:%Y-%m}") & (F.col("count_date") == F.lit(day)))
+            .where(F.col("table_name").isin([rule[1] for rule in rules]))
+            .select("schema_name", "table_name")
+            .distinct()
+            .collect()
+        }
+        pending = [r for r in rules if (r[0], r[1]) not in done]
+        frames = _profile_frames(spark, pending, day)
+        if frames:
+            saved = union_counts(frames).checkpoint(eager=True)
+            append_partitioned(saved.select(*HISTORY_COLUMNS), history_table, "month")
+            if analyze:
+                refresh_stats(spark, history_table)
     return table_scan(spark, history_table)
 
 

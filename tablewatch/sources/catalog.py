@@ -3,13 +3,15 @@
 Tables are addressed as ``schema.table``.  Writers here are the only code in
 the library that changes storage; transformations elsewhere stay lazy.
 
-Limits worth knowing: plain Parquet tables have no transactions, so the
-check-then-append of the snapshot jobs is safe for one writer at a time, and an
-overwrite is not atomic for concurrent readers.
+A table that is replaced gets a new folder for every version.  Only when all files are
+written is the catalog pointed at it, so a write that fails leaves the old rows as they
+were, and the last replacement can be undone.  Old versions stay until their owner deletes
+them.  Appends are made by one run at a time, see ``tablewatch.sources.claims``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 import uuid
 from urllib.parse import urlsplit
@@ -20,6 +22,10 @@ from pyspark.sql import types as T
 
 from tablewatch.functions.columns import quote_identifier
 
+#: How the folder of a table's version begins, and the table property that names the version before.
+VERSION = "version-"
+PREVIOUS = "tablewatch.previous"
+
 
 def split_table_name(name: str) -> tuple[str | None, str]:
     """``schema.table`` → (schema, table); a bare name has no schema."""
@@ -149,19 +155,6 @@ def location_contains(outer: str, inner: str) -> bool:
     return (so, no) == (si, ni) and (pi == po or pi.startswith(po.rstrip("/") + "/"))
 
 
-def overwrite_partitioned(df: DataFrame, name: str, partition_by: str) -> None:
-    """Replace a partitioned table's whole contents, keeping its location.
-
-    Every old partition goes, whatever ``spark.sql.sources.partitionOverwriteMode``
-    says, because the table is rewritten rather than inserted into.
-    """
-    location = table_location(df.sparkSession, name)
-    writer = df.write.mode("overwrite").format("parquet").partitionBy(partition_by).option("partitionOverwriteMode", "static")
-    if location:
-        writer = writer.option("path", location)
-    writer.saveAsTable(quoted_table(name))
-
-
 def append_partitioned(df: DataFrame, name: str, partition_by: str = "month") -> None:
     """Append to a partitioned table, one file per partition value for a small batch."""
     (
@@ -184,15 +177,82 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return None
 
 
-def replace_external_table(df: DataFrame, name: str, path: str) -> None:
-    """Replace an unpartitioned external Parquet table at ``path`` with ``df``.
+def _is_external(spark: SparkSession, name: str) -> bool:
+    """Whether a table of that name exists; one whose files the catalog owns is an error."""
+    if not table_exists(spark, name):
+        return False
+    kind = spark.catalog.getTable(quoted_table(name)).tableType
+    if kind != "EXTERNAL":
+        raise ValueError(f"{name} is a {kind} table; refusing to replace it")
+    return True
+
+
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return {row.key: row.value for row in spark.sql(f"SHOW TBLPROPERTIES {quoted_table(name)}").collect()}
 
+
+def _point_at(spark: SparkSession, name: str, location: str, schema: T.StructType, partition_by: list[str]) -> None:
+    """Let the catalog name ``name`` stand for the files at ``location``, which are complete.
+
+    A plain table of the same columns changes by one catalog entry.  Otherwise a table that is
+    ready takes the name over from the old one, which gets its name back if that fails.
+    """
+    old = table_location(spark, name) if _is_external(spark, name) else None
+    if old and not partition_by and spark.table(quoted_table(name)).schema == schema:
+        spark.sql(f"ALTER TABLE {quoted_table(name)} SET TBLPROPERTIES ('{PREVIOUS}' = {_quoted_text(old)})")
+        spark.sql(f"ALTER TABLE {quoted_table(name)} SET LOCATION {_quoted_text(location)}")
+        spark.catalog.refreshTable(quoted_table(name))
+        return
+    ready, retired = f"{name}_{uuid.uuid4().hex}", f"{name}_{uuid.uuid4().hex}"
+    ensure_table(spark, ready, schema, partition_by, location)
+    if old:
+        spark.sql(f"ALTER TABLE {quoted_table(ready)} SET TBLPROPERTIES ('{PREVIOUS}' = {_quoted_text(old)})")
+        spark.sql(f"ALTER TABLE {quoted_table(name)} RENAME TO {quoted_table(retired)}")
+    try:
+        spark.sql(f"ALTER TABLE {quoted_table(ready)} RENAME TO {quoted_table(name)}")
+    except Exception:
+        if old:
+            spark.sql(f"ALTER TABLE {quoted_table(retired)} RENAME TO {quoted_table(name)}")
+        raise
+    if old:
+        drop_registration(spark, retired)
+
+
+def replace_external_table(df: DataFrame, name: str, path: str, partition_by: list[str] | None = None) -> None:
+    """Replace an external Parquet table by a new version in a folder of its own under ``path``.
+
+    The old version can be read until the new one is complete, and stays if the write fails.
     A managed table of that name is an error, as dropping it would delete its files.
     """
-    spark = df.sparkSession
+    spark, partition_by = df.sparkSession, partition_by or []
     ensure_database(spark, name)
-    drop_registration(spark, name)
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(quoted_table(name))
+    _is_external(spark, name)
+    version = f"{path.rstrip('/')}/{VERSION}{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(version)
+    fields = sorted(df.schema.fields, key=lambda field: partition_by.index(field.name) + 1 if field.name in partition_by else 0)
+    # files may hold nulls in any column, whatever the frame promised
+    schema = T.StructType([T.StructField(field.name, field.dataType) for field in fields])
+    _point_at(spark, name, version, schema, partition_by)
+
+
+def restore_previous(spark: SparkSession, name: str) -> DataFrame:
+    """Undo the last replacement of a table, and return its rows; a second call undoes the first."""
+    previous = _properties(spark, name).get(PREVIOUS)
+    if previous is None:
+        raise ValueError(f"{name} has no earlier version")
+    partition_by = [column.name for column in spark.catalog.listColumns(quoted_table(name)) if column.isPartition]
+    _point_at(spark, name, previous, spark.read.parquet(previous).schema, partition_by)
+    return table_scan(spark, name)
+
+
+def base_location(spark: SparkSession, name: str) -> str:
+    """The folder that holds the versions of a table: where it is now, or its place in its database."""
+    location = table_location(spark, name)
+    if location is None:
+        schema, table = split_table_name(name)
+        return f"{spark.catalog.getDatabase(quote_identifier(schema or spark.catalog.currentDatabase())).locationUri.rstrip('/')}/{table}"
+    folder, _, last = location.rstrip("/").rpartition("/")
+    return folder if last.startswith(VERSION) else location
 
 
 def drop_registration(spark: SparkSession, name: str) -> None:
@@ -204,11 +264,15 @@ def drop_registration(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP TABLE {quoted_table(name)}")
 
 
-def refuse_source(source: DataFrame, path: str) -> None:
-    """Fail if writing to ``path`` would overwrite files that ``source`` reads."""
-    for file in source.inputFiles():
-        if location_contains(path, file) or location_contains(file, path):
-            raise ValueError(f"{path!r} would overwrite the source file {file!r}")
+def refuse_source(source: DataFrame, path: str, name: str | None = None) -> None:
+    """Fail if writing to ``path`` would touch files that ``source`` reads.
+
+    If ``source`` is the catalog table ``name``, its location tells; otherwise Spark lists the files.
+    """
+    location = table_location(source.sparkSession, name) if name else None
+    for place in [location] if location else source.inputFiles():
+        if location_contains(path, place) or location_contains(place, path):
+            raise ValueError(f"{path!r} would overwrite the source {place!r}")
 
 
 def refresh_stats(spark: SparkSession, name: str) -> None:
