@@ -5,10 +5,11 @@ A history holds one row per monitored table (a *series*, keyed by
 count on the report day with a trailing baseline: the mean of the up to seven
 rows before each row, rounded to 2 decimals.
 
-A series may hold a large share of all rows, for example after many reruns, so no
-window spans the raw rows of a whole series.  Trailing averages over rows are taken per
-series and month, with the last rows of earlier months carried in; averages over days,
-peaks and dates come from aggregates that Spark combines before the shuffle.
+A series may hold a large share of all rows, for example after many reruns.  A series of
+more than ``CHUNK_ROWS`` rows is therefore cut between days into chunks of about that size,
+with the last rows of earlier chunks carried in, so that no task has to hold it whole.
+Averages over days, peaks and dates come from aggregates that Spark combines before the
+shuffle.
 """
 
 from __future__ import annotations
@@ -23,11 +24,32 @@ from tablewatch.functions.dates import to_date_value
 
 SERIES_KEYS = ("schema_name", "table_name")
 TRAILING_ROWS = 7
+#: Rows of one series that one task puts in order; days stay whole.
+CHUNK_ROWS = 1_000_000
 
 
-def _row_averages(history: DataFrame, keys, date: str, value: str, length: int, order, digits: int, name: str) -> DataFrame:
-    chunk = [*keys, "_month"]
-    rows = history.withColumn("_month", F.trunc(date, "month"))
+def _day_chunks(history: DataFrame, keys, date: str, chunk_rows: int) -> DataFrame | None:
+    """The chunk of every day of a series; None if each series fits into one."""
+    days = history.groupBy(*keys, date).agg(F.count(F.lit(1)).alias("_day_rows"))
+    largest = days.groupBy(*keys).agg(F.sum("_day_rows").alias("rows")).agg(F.max("rows")).first()[0] or 0
+    if largest <= chunk_rows:
+        return None
+    earlier = Window.partitionBy(*keys).orderBy(date).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_day_rows").over(earlier), F.lit(0))
+    return days.select(*keys, date, F.floor(before / chunk_rows).alias("_chunk"))
+
+
+def _row_averages(history: DataFrame, keys, date: str, value: str, length: int, order, digits: int, name: str, chunk_rows: int) -> DataFrame:
+    chunks = _day_chunks(history, keys, date, chunk_rows)
+    if chunks is None:
+        in_series = Window.partitionBy(*keys).orderBy(*order)
+        average = F.avg(F.col(value).cast("double")).over(in_series.rowsBetween(-length, -1))
+        return history.select("*", F.row_number().over(in_series).alias("_place"), F.round(average, digits).alias(name))
+    return _chunk_averages(history.join(chunks, [*keys, date]), history.columns, keys, value, length, order, digits, name)
+
+
+def _chunk_averages(rows: DataFrame, columns, keys, value: str, length: int, order, digits: int, name: str) -> DataFrame:
+    chunk = [*keys, "_chunk"]
     newest_first = Window.partitionBy(*chunk).orderBy(*[F.desc(c) for c in order])
     tails = (
         rows.select(*chunk, F.col(value).cast("double").alias("_value"), F.row_number().over(newest_first).alias("_place"))
@@ -35,13 +57,13 @@ def _row_averages(history: DataFrame, keys, date: str, value: str, length: int,
         .groupBy(*chunk)
         .agg(F.sort_array(F.collect_list(F.struct((-F.col("_place")).alias("place"), "_value"))).alias("_tail"))
     )
-    # every month holds a row at least, so as many months as rows are enough
-    months_before = Window.partitionBy(*keys).orderBy("_month").rowsBetween(-length, -1)
-    carried = tails.select(*chunk, F.flatten(F.collect_list(F.col("_tail._value")).over(months_before)).alias("_carried"))
+    # every chunk holds a row at least, so as many chunks as rows are enough
+    chunks_before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(-length, -1)
+    carried = tails.select(*chunk, F.flatten(F.collect_list(F.col("_tail._value")).over(chunks_before)).alias("_carried"))
 
-    in_month = Window.partitionBy(*chunk).orderBy(*order)
-    own = in_month.rowsBetween(-length, -1)
-    # rows near the start of a month take the rest of their frame from earlier months
+    in_chunk = Window.partitionBy(*chunk).orderBy(*order)
+    own = in_chunk.rowsBetween(-length, -1)
+    # rows near the start of a chunk take the rest of their frame from earlier chunks
     lacking = F.greatest(F.lit(length + 1) - F.col("_place"), F.lit(0))
     earlier = F.slice("_carried", F.greatest(F.size("_carried") + 1 - lacking, F.lit(1)), lacking)
     total = F.aggregate("_earlier", F.coalesce("_sum", F.lit(0.0)), lambda so_far, x: so_far + x)
@@ -50,13 +72,13 @@ def _row_averages(history: DataFrame, keys, date: str, value: str, length: int,
         rows.join(carried, chunk)
         .withColumns(
             {
-                "_place": F.row_number().over(in_month),
+                "_place": F.row_number().over(in_chunk),
                 "_sum": F.sum(F.col(value).cast("double")).over(own),
                 "_rows": F.count(value).over(own),
             }
         )
         .withColumn("_earlier", F.filter(earlier, lambda x: x.isNotNull()))
-        .select(*history.columns, "_place", F.round(average, digits).alias(name))
+        .select(*columns, "_place", F.round(average, digits).alias(name))
     )
 
 
@@ -78,13 +100,14 @@ def _trailed(
     name: str = "trailing_7_day_avg",
     order: tuple[str, ...] | None = None,
     digits: int = 2,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """History rows with their trailing average and ``_place``, which orders the rows of one day."""
     if frame == "days":
         return _day_averages(history, keys, date, value, length, digits, name)
     if frame == "rows":
         order = order or (date, value, *(c for c in ("condition_date",) if c in history.columns))
-        return _row_averages(history, keys, date, value, length, order, digits, name)
+        return _row_averages(history, keys, date, value, length, order, digits, name, chunk_rows)
     raise ValueError(f"frame must be 'rows' or 'days', not {frame!r}")
 
 
@@ -96,7 +119,7 @@ def trailing_average(history: DataFrame, **options) -> DataFrame:
     stretch the window.  ``frame="days"`` takes every row dated 1 to ``length`` calendar
     days earlier, so gaps shrink it.  The first row of a series (or a row with nothing in
     its frame) gets NULL.  Keys and dates must not be NULL.  Other options: ``keys``,
-    ``date``, ``value``, ``name`` and ``digits``.
+    ``date``, ``value``, ``name``, ``digits`` and ``chunk_rows``.
     """
     return _trailed(history, **options).drop("_place")
 

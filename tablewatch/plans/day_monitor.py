@@ -33,7 +33,8 @@ from tablewatch.plans.registry import (
     resolve_column,
     sync_registry,
 )
-from tablewatch.sources.catalog import append_partitioned, ensure_table, refresh_stats, shared_scratch_dir, table_scan
+from tablewatch.plans.series_state import refresh_state, trend_report_from_state
+from tablewatch.sources.catalog import append_partitioned, base_location, ensure_table, refresh_stats, shared_scratch_dir, table_scan
 from tablewatch.sources.claims import claimed
 from tablewatch.sources.schemas import COUNT_HISTORY_SCHEMA
 
@@ -196,9 +197,13 @@ def day_monitor_run(
     registry_location: str | None = None,
     history_location: str | None = None,
     analyze: bool = True,
+    state_table: str | None = None,
+    state_location: str | None = None,
 ) -> DataFrame:
     """Sync the registry, record yesterday's counts, then report each table against its baseline.
 
+    With a ``state_table`` the report comes from a stored state of each series, which is brought
+    forward first, instead of the whole history; both give the same rows.
     Validation (entries, tables, columns, the shared folder) happens before anything is written.
     """
     shared_scratch_dir(spark)
@@ -206,4 +211,8 @@ def day_monitor_run(
     check_entries(spark, valid)
     registry = sync_registry(spark, entries, registry_table, as_of, registry_location)
     history = record_day_snapshot(spark, registry, history_table, as_of, history_location, analyze)
+    if state_table:
+        place = state_location or base_location(spark, state_table)
+        state = refresh_state(spark, history, state_table, place, to_date_value(as_of) - dt.timedelta(days=1))
+        return trend_report_from_state(history, state, as_of)
     return volume_trend_report(history, as_of)

@@ -12,13 +12,14 @@ cluster's shared checkpoint directory unless told otherwise.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tablewatch.operators import activity, profile, report, trend
-from tablewatch.plans import day_monitor, extract, history_repair, registry, rule_monitor
+from tablewatch.plans import day_monitor, extract, history_repair, registry, rule_monitor, series_state
 from tablewatch.sources.catalog import register_parquet_table, shared_scratch_dir
 from tablewatch.sources.schemas import (
     ACTIVITY_LOG_SCHEMA,
@@ -125,6 +126,15 @@ def volume_trend_report(spark: SparkSession, data_dir: str, as_of=DAY_MONITOR_AS
     return trend.volume_trend_report(read_table(spark, data_dir, "count_history"), as_of)
 
 
+def volume_trend_from_state(spark: SparkSession, data_dir: str, as_of=DAY_MONITOR_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """The trend report of two days in a row, the second from the state that the first has stored; returns the second."""
+    out_dir = out_dir or shared_scratch_dir(spark, "series-state")
+    history, table = read_table(spark, data_dir, "count_history"), f"metrics.series_state_{uuid.uuid4().hex}"
+    for day in (as_of - dt.timedelta(days=2), as_of - dt.timedelta(days=1)):
+        state = series_state.refresh_state(spark, history, table, f"{out_dir}/series_state", day)
+    return series_state.trend_report_from_state(history, state, as_of)
+
+
 def volume_trend_latest_baseline(spark: SparkSession, data_dir: str, as_of=DAY_MONITOR_AS_OF) -> DataFrame:
     """Trend report against the newest trailing average instead of the peak."""
     return trend.volume_trend_report(read_table(spark, data_dir, "count_history"), as_of, baseline="latest")

@@ -198,7 +198,7 @@ def _point_at(spark: SparkSession, name: str, location: str, schema: T.StructTyp
     ready takes the name over from the old one, which gets its name back if that fails.
     """
     old = table_location(spark, name) if _is_external(spark, name) else None
-    if old and not partition_by and spark.table(quoted_table(name)).schema == schema:
+    if old and not partition_by and _ddl_columns(spark.table(quoted_table(name)).schema) == _ddl_columns(schema):
         spark.sql(f"ALTER TABLE {quoted_table(name)} SET TBLPROPERTIES ('{PREVIOUS}' = {_quoted_text(old)})")
         spark.sql(f"ALTER TABLE {quoted_table(name)} SET LOCATION {_quoted_text(location)}")
         spark.catalog.refreshTable(quoted_table(name))

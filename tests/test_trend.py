@@ -1,10 +1,14 @@
 """Trend reports on a small hand-checked history."""
 
 import datetime as dt
+import random
+import uuid
+from collections import Counter
 
 import pytest
 
 from tablewatch.operators import trend
+from tablewatch.plans import series_state
 from tablewatch.sources.schemas import COUNT_HISTORY_SCHEMA
 
 AS_OF = dt.date(2024, 2, 5)  # report day 2024-02-04
@@ -143,17 +147,62 @@ def test_key_audit(spark):
     assert got == [("a", d(1, 1), 2, 1, 5, 5), ("a", d(1, 2), 3, 2, 3, 4)]
 
 
-def test_flagship_plan_splits_series_and_pushes_filter(history, tmp_path):
+def test_flagship_plan_is_small_and_pushes_filter(history, tmp_path):
     path = str(tmp_path / "h")
     history.write.parquet(path)
     df = trend.trend_report(history.sparkSession.read.parquet(path), AS_OF)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "LessThanOrEqual(count_date,2024-02-04)" in plan
-    assert plan.count("Exchange") <= 6
-    # windows over raw rows span one month of a series; only monthly tails meet by series
-    windows = [line for line in plan.splitlines() if "- Window [" in line]
-    assert len(windows) == 3
-    assert [("_month" in line.rsplit("], [", 2)[1]) for line in windows].count(False) == 1
+    assert plan.count("Exchange") <= 3
+
+
+def shaken_history(seed):
+    """A made-up history with reruns, gaps and one series that holds most rows, many of them in one month."""
+    rng = random.Random(seed)
+    rows = []
+    for name, days, reruns in (("large", 60, 12), ("small", 20, 2), ("single", 1, 1)):
+        for n in sorted(rng.sample(range(70), days)):
+            day = d(1, 1) + dt.timedelta(days=n)
+            rows += series(name, [(day, rng.randint(0, 9))] * rng.randint(1, 3) + [(day, rng.randint(0, 9)) for _ in range(rng.randint(0, reruns))])
+    return rows
+
+
+@pytest.mark.parametrize("chunk_rows", [1, 7, 40])
+def test_chunks_of_any_size_give_the_same_averages(spark, chunk_rows):
+    frame = spark.createDataFrame(shaken_history(chunk_rows), COUNT_HISTORY_SCHEMA)
+    whole, cut = (Counter(map(tuple, trend.trailing_average(frame, chunk_rows=size).collect())) for size in (10**6, chunk_rows))
+    assert whole == cut
+
+
+def test_large_month_of_a_series_spreads_over_tasks(spark):
+    rows = [row for n in range(1, 29) for row in series("hot", [(d(2, n), k) for k in range(50)])]
+    frame = spark.createDataFrame(rows + series("cold", [(d(2, 1), 1)]), COUNT_HISTORY_SCHEMA)
+    chunks = trend._day_chunks(frame, trend.SERIES_KEYS, "count_date", 200)
+    sizes = [row["count"] for row in frame.join(chunks, [*trend.SERIES_KEYS, "count_date"]).groupBy("table_name", "_chunk").count().collect()]
+    assert len(sizes) == 8 and max(sizes) <= 250
+    plan = trend.trailing_average(frame, chunk_rows=200)._jdf.queryExecution().executedPlan().toString()
+    # windows over raw rows span one chunk of a series; by series only days and the ends of chunks meet
+    assert sum("_chunk" in line.rsplit("], [", 2)[1] for line in plan.splitlines() if "- Window [" in line) == 2
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_state_equals_the_whole_history(spark, workdir, seed):
+    """Day by day, with days that are filled, rerun or removed after the state has passed them."""
+    rng = random.Random(seed)
+    rows = shaken_history(seed)
+    late = set(rng.sample(range(len(rows)), 12))
+    early = [row for n, row in enumerate(rows) if n not in late]
+    state = series_state.series_state(spark.createDataFrame(early, COUNT_HISTORY_SCHEMA), d(1, 20)).checkpoint()
+    for day, known in ((d(1, 21), early), (d(2, 10), early), (d(2, 10), rows), (d(2, 29), rows), (d(3, 9), early[5:])):
+        path = f"{workdir}/{uuid.uuid4().hex}"
+        spark.createDataFrame(known, COUNT_HISTORY_SCHEMA).write.partitionBy("month").parquet(path)
+        history = spark.read.schema(COUNT_HISTORY_SCHEMA).parquet(path)
+        state = series_state.advance_state(history, state, day).checkpoint()
+        as_of = day + dt.timedelta(days=1)
+        from_state = series_state.trend_report_from_state(history, state, as_of).collect()
+        assert Counter(map(tuple, from_state)) == Counter(map(tuple, trend.volume_trend_report(history, as_of).collect()))
+        anew = {row.table_name: row for row in series_state.series_state(history, day).collect()}
+        assert {row.table_name: row for row in state.collect()} == anew
 
 
 def test_trailing_average_crosses_thin_months(spark):
