@@ -6,15 +6,20 @@ itself.  Both tell which characters a token covers.  These spans are exact as lo
 keep to whole characters; inside a character that several tokens share, the bytes that the
 tokens stand for tell where each ends.  Where tokens of both end together, a group ends.
 
-Both tokenizers always cut before a single space between two words, so texts are aligned
-word by word, and a worker remembers words in a memory of bounded size.
+Both tokenizers always cut before a single space between two words, and between a letter
+and the marks that end a word.  Texts are therefore aligned word by word, and a worker
+remembers words without their marks, in a memory of bounded size.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +32,13 @@ from tablewatch.llm.memory import Memory
 from tablewatch.sources.catalog import shared_scratch_dir
 
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
-#: Bytes of words that a worker remembers.
-REMEMBERED = 160 << 20
+END_MARKS = "!$%&*#,.:;?"
+#: Bytes of words that a worker remembers, and texts whose results it holds at once.
+REMEMBERED, BATCH = 192 << 20, 256
 #: Printable bytes stand for themselves in byte-level tokens; the others are numbered from 256 on.
 PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 PAIR = 1 << 32
+Groups = tuple[str, int, int, bytes]
 ALIGNED = "struct<groups:string,n_first:bigint,n_second:bigint,links:array<bigint>>"
 
 
@@ -65,50 +72,85 @@ class Aligner:
         self.first.no_padding()
         self.second = SentencePieceProcessor(model_file=second_file)
         self.first_bytes, self.second_bytes = _first_bytes(self.first), _second_bytes(self.second)
+        pieces = list(map(self.second.id_to_piece, self.second_bytes))
+        self.marks = "".join(mark for mark in END_MARKS if not any(a.isalpha() and b == mark for piece in pieces for a, b in zip(piece, piece[1:])))
         self.memory = Memory(remembered)
-        self.words: dict[str, tuple[str, int, int, bytes] | None] = self.memory.share({})
-
-    def _groups(self, word: str, first, second) -> tuple[str, int, int, bytes] | None:
+        self.words: dict[str, Groups | None] = self.memory.share({})
+        self.added = 0
+
+    def _first_tokens(self, words: list[str]) -> list[tuple[list[int], list[tuple[int, int]]]]:
+        """Ids and character spans of each word with a space in front."""
+        found: dict[str, tuple] = {}
+        for word in words:
+            if word.isascii() and word.isalpha() and self.first.normalizer is None:
+                # never cut, so it can go straight to the merges; there the space is one sign of two bytes
+                tokens = self.first.model.tokenize(f"Ġ{word}")
+                found[word] = [token.id for token in tokens], [(max(0, a - 1), b - 1) for a, b in (token.offsets for token in tokens)]
+        rest = [word for word in words if word not in found]
+        for word, tokens in zip(rest, self.first.encode_batch([f" {word}" for word in rest], add_special_tokens=False)):
+            found[word] = tokens.ids, tokens.offsets
+        return [found[word] for word in words]
+
+    def _groups(self, word: str, ids: list[int], spans: list[tuple[int, int]], other_ids: list[int], other_spans: list[tuple[int, int]]) -> Groups | None:
         """Groups as text, tokens of both, and packed links; None if the tokens don't give the word back."""
-        text, raw = f" {word}", f" {word}".encode()
-        ids, other_ids = first.ids, [piece.id for piece in second.pieces]
         tokens, other = [self.first_bytes.get(n, b"") for n in ids], [self.second_bytes[n] for n in other_ids]
-        if b"".join(tokens) != raw or b"".join(other) != raw:
+        if not b"".join(tokens) == b"".join(other) == b" " + word.encode():
             return None
-        spans = first.offsets
-        if not text.isascii():
-            place = np.cumsum([0, *(len(letter.encode()) for letter in text)]).tolist()
-            spans = [(place[a], place[b]) for a, b in spans]
-        # the model's spans begin after the space that it has put in front
-        other_spans = [(piece.begin + 1, piece.end + 1) for piece in second.pieces]
-        places = {end: n for n, end in enumerate(exact_ends(other_spans, other), 1)}
+        # the second's spans begin after the space that it has put in front
+        if word.isascii():
+            ends, places = [end for _, end in spans], {end + 1: n for n, (_, end) in enumerate(other_spans, 1)}
+        else:
+            place = [0, *accumulate((len(letter.encode()) for letter in word), initial=1)]
+            ends = exact_ends([(place[a], place[b]) for a, b in spans], tokens)
+            places = {end: n for n, end in enumerate(exact_ends([(place[a + 1], place[b + 1]) for a, b in other_spans], other), 1)}
         groups, links, a, b = [], [], 0, 0
-        for n, end in enumerate(exact_ends(spans, tokens), 1):
+        for n, end in enumerate(ends, 1):
             if m := places.get(end):
-                groups.append(",".join(map(str, ids[a:n])) + "|" + ",".join(map(str, other_ids[b:m])))
+                groups.append(f"{ids[a]}|{other_ids[b]}" if n + m == a + b + 2 else ",".join(map(str, ids[a:n])) + "|" + ",".join(map(str, other_ids[b:m])))
                 links.append(ids[n - 1] * PAIR + other_ids[m - 1])
                 a, b = n, m
-        return ";".join(groups), len(ids), len(other_ids), np.asarray(links, np.int64).tobytes()
-
-    def learn(self, words: set[str]) -> dict[str, tuple[str, int, int, bytes] | None]:
-        """Align words and remember them."""
-        new = list(words)
-        firsts = self.first.encode_batch([f" {word}" for word in new], add_special_tokens=False)
-        seconds = self.second.encode(new, return_type="proto", num_threads=1)
-        found = {word: self._groups(word, first, second) for word, first, second in zip(new, firsts, seconds)}
-        self.memory.add(sum(300 + len(word) + (len(groups[0]) + len(groups[3]) if groups else 0) for word, groups in found.items()))
-        self.words.update(found)
-        return found
-
-    def align(self, text: str) -> tuple[str, int, int, bytes]:
+        return ";".join(groups), len(ids), len(other_ids), array("q", links).tobytes()
+
+    def _keep(self, word: str, groups: Groups | None) -> None:
+        self.words[word] = groups
+        self.added += 400 + len(word) + (len(groups[0]) + len(groups[3]) if groups else 0)
+
+    def learn(self, words: set[str]) -> None:
+        """Align words, those that end in marks in two parts, and remember them."""
+        known, marked = self.words, []
+        wanted = set()
+        for word in words:
+            stem = word.rstrip(self.marks)
+            if len(stem) < len(word) and stem[-1:].isalpha():
+                # marks are aligned behind a letter, which is one token of its own in both
+                marks = f"a{word[len(stem):]}"
+                marked.append((word, stem, marks))
+                wanted.update((stem, marks))
+            else:
+                wanted.add(word)
+        if new := list(wanted.difference(known)):
+            seconds = self.second.encode(new, return_type="offset_mapping", num_threads=1)
+            for word, first, second in zip(new, self._first_tokens(new), seconds):
+                self._keep(word, self._groups(word, *first, second["ids"], second["offsets"]))
+        for word, stem, marks in marked:
+            if word in known:
+                continue
+            if (found := known[stem]) and (behind := known[marks]):
+                groups = f"{found[0]};{behind[0].partition(';')[2]}"
+                self._keep(word, (groups, found[1] + behind[1] - 1, found[2] + behind[2] - 1, found[3] + behind[3][8:]))
+            else:
+                self._keep(word, None)
+
+    def align(self, text: str) -> Groups:
         if not text:
             return "", 0, 0, b""
+        # what earlier texts have added may empty the memory, never what this text adds itself
+        self.memory.add(self.added)
+        self.added = 0
         words = WORD_BREAK.split(text)
-        known = self.words
-        if new := set(words).difference(known):
-            old = {word: known[word] for word in set(words) - new}
-            known = old | self.learn(new)
-        found = [known[word] for word in words]
+        if new := set(words).difference(self.words):
+            self.learn(new)
+        found = list(map(self.words.__getitem__, words))
         if None in found:
             return "", 0, 0, b""
         groups, firsts, seconds, links = zip(*found)
@@ -117,9 +159,15 @@ class Aligner:
 
 @lru_cache(maxsize=1)
 def _aligner(first_file: str, second_file: str, remembered: int) -> Aligner:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks run side by side already
     return Aligner(first_file, second_file, remembered)
 
 
+def _lists(packed: tuple[bytes, ...]) -> pa.ListArray:
+    ends = np.cumsum([0, *(len(links) // 8 for links in packed)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int64))
+
+
 def aligned(text: Column, first_file: str, second_file: str, remembered: int = REMEMBERED) -> Column:
     """Struct of a text's alignment.
 
@@ -133,14 +181,28 @@ def aligned(text: Column, first_file: str, second_file: str, remembered: int = R
         aligner = _aligner(first_file, second_file, remembered)
         for texts in batches:
             groups, firsts, seconds, links = zip(*(aligner.align(text.as_py() or "") for text in texts))
-            ends = np.cumsum([0, *(len(packed) // 8 for packed in links)], dtype=np.int32)
-            pairs = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(links), np.int64))
-            columns = [pa.array(groups, pa.string()), pa.array(firsts, pa.int64()), pa.array(seconds, pa.int64()), pairs]
+            columns = [pa.array(groups, pa.string()), pa.array(firsts, pa.int64()), pa.array(seconds, pa.int64()), _lists(links)]
             yield pa.StructArray.from_arrays(columns, ["groups", "n_first", "n_second", "links"])
 
     return align(text)
 
 
+def _digests(first_file: str, second_file: str, remembered: int):
+    """As ``aligned``, for rows of doc_id and text, with a digest in place of the groups."""
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = _aligner(first_file, second_file, remembered)
+        for batch in batches:
+            for start in range(0, len(batch), BATCH):
+                part = batch.slice(start, BATCH)
+                found = ((groups and hashlib.sha256(groups.encode()).hexdigest(), *rest) for groups, *rest in (aligner.align(text.as_py() or "") for text in part.column("text")))
+                digests, firsts, seconds, links = zip(*found)
+                columns = [part.column("doc_id"), pa.array(firsts, pa.int64()), pa.array(seconds, pa.int64()), pa.array(digests, pa.string()), _lists(links)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "groups_sha256", "links"])
+
+    return align
+
+
 def pair_counts(links: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of a column ``links`` in order, how often each occurs, and whether no pair of its second id occurs more often.
 
@@ -171,27 +233,20 @@ def _support(links: Column, pairs: np.ndarray, counts: np.ndarray, best: np.ndar
     return support(links)
 
 
-def align_documents(documents: DataFrame, first_file: str, second_file: str) -> DataFrame:
+def align_documents(documents: DataFrame, first_file: str, second_file: str, remembered: int = REMEMBERED) -> DataFrame:
     """One row per document: doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256.
 
-    ``n_best`` and ``count_sum`` tell how usual the links of a text are in all documents.
-    Texts without tokens (see ``aligned``) have zeros and an empty digest.  Repeated rows are
-    aligned and counted each, other columns are ignored, and an empty table gives an empty
-    result.
+    ``groups_sha256`` is a digest of the text that ``aligned`` calls ``groups``; ``n_best`` and
+    ``count_sum`` tell how usual the links of a document are in all documents.  Texts without
+    tokens (see ``aligned``) have zeros and an empty digest.  Repeated rows are aligned and
+    counted each, other columns are ignored, and an empty table gives an empty result.
     """
     spark, folder = documents.sparkSession, shared_scratch_dir(documents.sparkSession, "token-align")
-    rows = documents.select("doc_id", aligned(F.col("text"), first_file, second_file).alias("tokens")).select(
-        "doc_id",
-        F.col("tokens.n_first").alias("n_a"),
-        F.col("tokens.n_second").alias("n_b"),
-        F.size("tokens.links").cast("bigint").alias("n_groups"),
-        F.when(F.col("tokens.groups") == "", "").otherwise(F.sha2(F.col("tokens.groups").cast("binary"), 256)).alias("groups_sha256"),
-        "tokens.links",
-    )
-    rows.write.parquet(folder)
-    saved = spark.read.schema(rows.schema).parquet(folder)
-    support = _support(F.col("links"), *pair_counts(saved)).alias("support")
+    columns = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_a bigint, n_b bigint, groups_sha256 string, links array<bigint>"
+    documents.select("doc_id", "text").mapInArrow(_digests(first_file, second_file, remembered), columns).write.parquet(folder)
+    saved = spark.read.schema(columns).parquet(folder)
     # every two tokens that end together end a group, so a group has one link
-    return saved.withColumn("support", support).select(
-        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "support.n_best", "support.count_sum", "groups_sha256"
+    links = F.size("links").cast("bigint")
+    return saved.withColumn("support", _support(F.col("links"), *pair_counts(saved))).select(
+        "doc_id", "n_a", "n_b", links.alias("n_groups"), links.alias("n_links"), "support.n_best", "support.count_sum", "groups_sha256"
     )
