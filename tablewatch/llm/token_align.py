@@ -20,6 +20,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,18 @@ def exact_ends(spans: list[tuple[int, int]], tokens: list[bytes]) -> list[int]:
     return ends
 
 
+def _joined(ids: list[int], ends: list[int], other_ids: list[int], other_ends: list[int]) -> Groups:
+    """Cut two runs of tokens where both end together."""
+    places = {end: m for m, end in enumerate(other_ends, 1)}
+    groups, links, a, b = [], [], 0, 0
+    for n, end in enumerate(ends, 1):
+        if m := places.get(end):
+            groups.append(f"{ids[a]}|{other_ids[b]}" if n + m == a + b + 2 else f"{','.join(map(str, ids[a:n]))}|{','.join(map(str, other_ids[b:m]))}")
+            links.append(ids[n - 1] * PAIR + other_ids[m - 1])
+            a, b = n, m
+    return ";".join(groups), len(ids), len(other_ids), array("q", links).tobytes()
+
+
 class Aligner:
     """Both tokenizers, and the groups of the words that they met."""
 
@@ -74,42 +87,33 @@ class Aligner:
         self.first_bytes, self.second_bytes = _first_bytes(self.first), _second_bytes(self.second)
         pieces = list(map(self.second.id_to_piece, self.second_bytes))
         self.marks = "".join(mark for mark in END_MARKS if not any(a.isalpha() and b == mark for piece in pieces for a, b in zip(piece, piece[1:])))
+        self.keeps_letters = all(
+            self._groups(letter, self.first.encode(f" {letter}", add_special_tokens=False), self.second.encode(letter, return_type="offset_mapping"))
+            for letter in ascii_letters
+        )
         self.memory = Memory(remembered)
         self.words: dict[str, Groups | None] = self.memory.share({})
         self.added = 0
 
-    def _first_tokens(self, words: list[str]) -> list[tuple[list[int], list[tuple[int, int]]]]:
-        """Ids and character spans of each word with a space in front."""
-        found: dict[str, tuple] = {}
-        for word in words:
-            if word.isascii() and word.isalpha() and self.first.normalizer is None:
-                # never cut, so it can go straight to the merges; there the space is one sign of two bytes
-                tokens = self.first.model.tokenize(f"Ġ{word}")
-                found[word] = [token.id for token in tokens], [(max(0, a - 1), b - 1) for a, b in (token.offsets for token in tokens)]
-        rest = [word for word in words if word not in found]
-        for word, tokens in zip(rest, self.first.encode_batch([f" {word}" for word in rest], add_special_tokens=False)):
-            found[word] = tokens.ids, tokens.offsets
-        return [found[word] for word in words]
-
-    def _groups(self, word: str, ids: list[int], spans: list[tuple[int, int]], other_ids: list[int], other_spans: list[tuple[int, int]]) -> Groups | None:
+    def _groups(self, word: str, first, second: dict) -> Groups | None:
         """Groups as text, tokens of both, and packed links; None if the tokens don't give the word back."""
+        ids, spans, other_ids, other_spans = first.ids, first.offsets, second["ids"], second["offsets"]
         tokens, other = [self.first_bytes.get(n, b"") for n in ids], [self.second_bytes[n] for n in other_ids]
         if not b"".join(tokens) == b"".join(other) == b" " + word.encode():
             return None
         # the second's spans begin after the space that it has put in front
-        if word.isascii():
-            ends, places = [end for _, end in spans], {end + 1: n for n, (_, end) in enumerate(other_spans, 1)}
-        else:
-            place = [0, *accumulate((len(letter.encode()) for letter in word), initial=1)]
-            ends = exact_ends([(place[a], place[b]) for a, b in spans], tokens)
-            places = {end: n for n, end in enumerate(exact_ends([(place[a + 1], place[b + 1]) for a, b in other_spans], other), 1)}
-        groups, links, a, b = [], [], 0, 0
-        for n, end in enumerate(ends, 1):
-            if m := places.get(end):
-                groups.append(f"{ids[a]}|{other_ids[b]}" if n + m == a + b + 2 else ",".join(map(str, ids[a:n])) + "|" + ",".join(map(str, other_ids[b:m])))
-                links.append(ids[n - 1] * PAIR + other_ids[m - 1])
-                a, b = n, m
-        return ";".join(groups), len(ids), len(other_ids), array("q", links).tobytes()
+        place = [0, *accumulate((len(letter.encode()) for letter in word), initial=1)]
+        ends = exact_ends([(place[a], place[b]) for a, b in spans], tokens)
+        return _joined(ids, ends, other_ids, exact_ends([(place[a + 1], place[b + 1]) for a, b in other_spans], other))
+
+    def _letter_groups(self, word: str, second: dict) -> Groups:
+        """As ``_groups`` for a word of ASCII letters, whose spans are exact."""
+        # never cut, so it can go straight to the merges; there the space is one sign of two bytes
+        tokens = self.first.model.tokenize(f"Ġ{word}")
+        return _joined([token.id for token in tokens], [token.offsets[1] - 1 for token in tokens], second["ids"], [end + 1 for _, end in second["offsets"]])
+
+    def _plain(self, word: str) -> bool:
+        return self.keeps_letters and word.isascii() and word.isalpha()
 
     def _keep(self, word: str, groups: Groups | None) -> None:
         self.words[word] = groups
@@ -130,8 +134,9 @@ class Aligner:
                 wanted.add(word)
         if new := list(wanted.difference(known)):
             seconds = self.second.encode(new, return_type="offset_mapping", num_threads=1)
-            for word, first, second in zip(new, self._first_tokens(new), seconds):
-                self._keep(word, self._groups(word, *first, second["ids"], second["offsets"]))
+            firsts = iter(self.first.encode_batch([f" {word}" for word in new if not self._plain(word)], add_special_tokens=False))
+            for word, second in zip(new, seconds):
+                self._keep(word, self._letter_groups(word, second) if self._plain(word) else self._groups(word, next(firsts), second))
         for word, stem, marks in marked:
             if word in known:
                 continue
