@@ -173,3 +173,27 @@ def late_arrival_audit(activity: DataFrame, ts: str = "event_ts", loaded: str =
             F.count_if(lag < 0).alias("early_rows"),
         )
     )
+
+
+def party_retention(activity: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """Parties by the week (from Monday) of their first event in range, and how many return in each later week.
+
+    Every cohort has a row for each week up to that of ``end``, also without activity.
+    """
+    first, last = to_date_value(start), to_date_value(end)
+    in_range = activity.where(F.col("party_id").isNotNull() & in_days(F.col("event_ts"), activity.schema["event_ts"].dataType, first, last))
+    # a party's weeks are no more than the calendar has, however active it is
+    weeks = in_range.groupBy("party_id").agg(F.collect_set(F.trunc("event_ts", "week")).alias("weeks"))
+    cohort = F.array_min("weeks").alias("cohort_week")
+    returned = weeks.select(cohort, F.explode("weeks").alias("week")).groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active_parties"))
+    sizes = returned.where("week = cohort_week").select("cohort_week", F.col("active_parties").alias("cohort_size"))
+    last_week = F.trunc(F.lit(last), "week")
+    grid = sizes.withColumn("week", F.explode(F.sequence("cohort_week", last_week, F.expr("INTERVAL 7 DAYS"))))
+    active = F.coalesce("active_parties", F.lit(0))
+    return grid.join(returned, ["cohort_week", "week"], "left").select(
+        "cohort_week",
+        (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"),
+        "cohort_size",
+        active.alias("active_parties"),
+        (active / F.col("cohort_size")).alias("retention"),
+    )

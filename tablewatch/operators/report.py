@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch.functions.columns import bar_extent, qualified_name, status_banner, value_label
+from tablewatch.functions.dates import date_of, in_days, to_date_value
 from tablewatch.operators.filters import move_column_last
+from tablewatch.operators.profile import union_counts
 from tablewatch.operators.trend import SERIES_KEYS
 
 
@@ -101,3 +105,24 @@ def volume_status(report: DataFrame, low_percent: float = 50.0, high_percent: fl
     )
     staged = report.withColumn("report_status", status).withColumn("_status_colours", colours[F.col("report_status")])
     return status_report(staged, F.col("report_status"), border, text).drop("_status_colours")
+
+
+def volume_change_breakdown(tables: dict[str, tuple[DataFrame, str, list[str]]], as_of: dt.date | str) -> DataFrame:
+    """Rows of yesterday and of an average day of the week before, by segment of each column.
+
+    ``tables`` gives for each name a table, its date column, and the columns to break down.
+    Segments are compared without case and outer blanks; NULL is one of its own.
+    """
+    day = to_date_value(as_of) - dt.timedelta(days=1)
+    counted = []
+    for name, (table, date, columns) in tables.items():
+        kind = table.schema[date].dataType
+        recent = table.where(in_days(F.col(date), kind, day - dt.timedelta(days=7), day))
+        pairs = F.array(*(F.struct(F.lit(c).alias("column_name"), F.lower(F.trim(c)).alias("segment")) for c in columns))
+        rows = recent.select((date_of(F.col(date), kind) == F.lit(day)).alias("is_day"), F.inline(pairs))
+        counted.append(
+            rows.groupBy(F.lit(name).alias("table_name"), "column_name", "segment").agg(
+                F.count_if("is_day").alias("day_count"), (F.count_if(~F.col("is_day")) / 7).alias("week_average")
+            )
+        )
+    return union_counts(counted).withColumn("change", F.col("day_count") - F.col("week_average"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tablewatch.operators import activity, profile, report, trend
-from tablewatch.plans import day_monitor, extract, history_repair, registry, rule_monitor, series_state
+from tablewatch.plans import activity_summaries, day_monitor, extract, history_repair, registry, rule_monitor, sales_changes, series_state
 from tablewatch.sources.catalog import register_parquet_table, shared_scratch_dir
 from tablewatch.sources.schemas import (
     ACTIVITY_LOG_SCHEMA,
@@ -339,6 +339,27 @@ def activity_trailing_week(spark: SparkSession, data_dir: str, start=ACTIVITY_ST
     return activity.trailing_week(read_table(spark, data_dir, "activity_log"), start, end)
 
 
+def party_retention(spark: SparkSession, data_dir: str, start=ACTIVITY_START, end=ACTIVITY_END) -> DataFrame:
+    """How many parties first seen in each week return in later weeks."""
+    return activity.party_retention(read_table(spark, data_dir, "activity_log"), start, end)
+
+
+def activity_period_distinct(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct parties and features per week and month, from daily summaries saved in ``out_dir``."""
+    out_dir = out_dir or shared_scratch_dir(spark, "activity-summaries")
+    saved = activity_summaries.save_summaries(read_table(spark, data_dir, "activity_log"), f"{out_dir}/day_summaries")
+    return activity_summaries.period_distinct(saved)
+
+
+def volume_change_breakdown(spark: SparkSession, data_dir: str, as_of=DAY_MONITOR_AS_OF) -> DataFrame:
+    """Which regions, channels and features changed yesterday's volume against the week before."""
+    tables = {
+        "sale_events": (read_table(spark, data_dir, "sale_events"), "event_date", ["region"]),
+        "activity_log": (read_table(spark, data_dir, "activity_log"), "event_ts", ["channel", "feature_name"]),
+    }
+    return report.volume_change_breakdown(tables, as_of)
+
+
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per event day by how late they were loaded."""
     return activity.late_arrival_audit(read_table(spark, data_dir, "activity_log"))
@@ -428,3 +449,8 @@ def named_source_extract(
 def monthly_region_sales(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days_lookback: int = 180) -> DataFrame:
     """Monthly sales per region over the extract's days, each sale counted once."""
     return extract.monthly_region_sales(read_table(spark, data_dir, "sale_events"), as_of, days_lookback)
+
+
+def sales_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that each day's load added or corrected."""
+    return sales_changes.sales_change_log(read_table(spark, data_dir, "sale_events"))

@@ -100,13 +100,19 @@ def _fold_batch(output_path: str, day_column: str, totals: Callable[[], list[Col
     seen_path = f"{output_path}-seen"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        days = [row.date for row in batch.select("date").distinct().collect()]  # bounded by the calendar
+        # the batch is read once, for its days and for its values
+        values = batch.groupBy("date", "kind", "value").agg(F.count(F.lit(1)).alias("rows")).persist()
+        try:
+            add(batch.sparkSession, values, batch_id)
+        finally:
+            values.unpersist()
+
+    def add(spark: SparkSession, values: DataFrame, batch_id: int) -> None:
+        days = [row.date for row in values.select("date").distinct().collect()]  # bounded by the calendar
         if not days:
             return
         seen = read_result(spark, seen_path, SEEN_SCHEMA).where(F.col("date").isin(days))
         earlier = seen.where(F.col("is_first") & (F.col("batch") < batch_id)).select("date", "kind", "value", F.lit(False).alias("is_first"))
-        values = batch.groupBy("date", "kind", "value").agg(F.count(F.lit(1)).alias("rows"))
         (
             values.join(earlier, ["date", "kind", "value"], "left")
             .select("date", "kind", "value", "rows", F.coalesce("is_first", F.lit(True)).alias("is_first"))
