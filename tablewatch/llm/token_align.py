@@ -227,13 +227,16 @@ def pair_counts(links: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _support(links: Column, pairs: np.ndarray, counts: np.ndarray, best: np.ndarray) -> Column:
     """How many links of a text are the best of their second id, and the counts of all its links added up."""
 
+    def totals(lists: pa.ListArray) -> pa.StructArray:
+        places = np.searchsorted(pairs, lists.flatten().to_numpy())
+        ends = np.cumsum(np.concatenate([[0], lists.value_lengths().to_numpy()]))
+        sums = [np.diff(np.concatenate([[0], np.cumsum(values[places], dtype=np.int64)])[ends]) for values in (best, counts)]
+        return pa.StructArray.from_arrays([pa.array(total, pa.int64()) for total in sums], ["n_best", "count_sum"])
+
     @F.arrow_udf("struct<n_best:bigint,count_sum:bigint>")
     def support(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            places = np.searchsorted(pairs, lists.flatten().to_numpy())
-            ends = np.cumsum(np.concatenate([[0], lists.value_lengths().to_numpy()]))
-            totals = [np.diff(np.concatenate([[0], np.cumsum(values[places])])[ends]) for values in (best.astype(np.int64), counts)]
-            yield pa.StructArray.from_arrays([pa.array(total, pa.int64()) for total in totals], ["n_best", "count_sum"])
+            yield pa.concat_arrays([totals(lists.slice(start, BATCH)) for start in range(0, len(lists), BATCH)])
 
     return support(links)
 
