@@ -19,6 +19,11 @@ class Memory:
         """Make room for an entry of about ``size`` bytes, before it is stored."""
         self.used += size
         if self.used > self.limit:
-            for table in self.tables:
-                table.clear()
+            self.clear()
             self.used = size
+
+    def clear(self) -> None:
+        """Empty all tables."""
+        for table in self.tables:
+            table.clear()
+        self.used = 0

@@ -35,7 +35,7 @@ from tablewatch.sources.catalog import shared_scratch_dir
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
 END_MARKS = "!$%&*#,.:;?"
 #: Bytes of words that a worker remembers, and texts whose results it holds at once.
-REMEMBERED, BATCH = 128 << 20, 256
+REMEMBERED, BATCH = 160 << 20, 256
 #: Printable bytes stand for themselves in byte-level tokens; the others are numbered from 256 on.
 PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 PAIR = 1 << 32
@@ -204,6 +204,7 @@ def _digests(first_file: str, second_file: str, remembered: int):
                 digests, firsts, seconds, links = zip(*found)
                 columns = [part.column("doc_id"), pa.array(firsts, pa.int64()), pa.array(seconds, pa.int64()), pa.array(digests, pa.string()), _lists(links)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "groups_sha256", "links"])
+        aligner.memory.clear()  # the worker goes on to other steps
 
     return align
 
