@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tablewatch.operators import activity, profile, report, trend
+from tablewatch.operators import activity, profile, report, rhythm, trend
 from tablewatch.plans import activity_summaries, day_monitor, extract, history_repair, registry, rule_monitor, sales_changes, series_state
 from tablewatch.sources.catalog import register_parquet_table, shared_scratch_dir
 from tablewatch.sources.schemas import (
@@ -36,6 +36,7 @@ from tablewatch.streaming import activity_stream
 # 2026-03-31; the rule monitor, the extract and the account profile run on
 # 2026-03-31; activity spans 2025-04-01 to 2026-03-31.
 DAY_MONITOR_AS_OF = dt.date(2026, 4, 1)
+FORECAST_AS_OF = dt.date(2026, 3, 25)
 REPORT_AS_OF = dt.date(2026, 3, 31)
 ACTIVITY_START = dt.date(2025, 4, 1)
 ACTIVITY_END = dt.date(2026, 3, 31)
@@ -203,6 +204,16 @@ def volume_status_report(spark: SparkSession, data_dir: str, as_of=DAY_MONITOR_A
     return report.volume_status(rows)
 
 
+def volume_incident_log(spark: SparkSession, data_dir: str, as_of=DAY_MONITOR_AS_OF) -> DataFrame:
+    """Every past and running volume incident per monitored table."""
+    return rhythm.volume_incident_log(read_table(spark, data_dir, "count_history"), as_of)
+
+
+def volume_forecast(spark: SparkSession, data_dir: str, as_of=FORECAST_AS_OF) -> DataFrame:
+    """Expected daily counts of the coming week per monitored table; a week before the history's end, so it can be judged."""
+    return rhythm.volume_forecast(read_table(spark, data_dir, "count_history"), as_of)
+
+
 # ---- rule history -------------------------------------------------------------------------
 
 
@@ -253,6 +264,12 @@ def rule_profile_snapshot(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF
     return rule_monitor.rule_profile_snapshot(spark, read_table(spark, data_dir, "rule_set"), as_of)
 
 
+def rule_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, blanks, distinct values and extremes of every column of the rule set's tables."""
+    register_data_dir(spark, data_dir)
+    return rule_monitor.rule_column_profile(spark, read_table(spark, data_dir, "rule_set"))
+
+
 # ---- registry and day counts --------------------------------------------------------------
 
 
@@ -277,6 +294,12 @@ def registry_coverage_gaps(spark: SparkSession, data_dir: str, as_of=DAY_MONITOR
     return registry.coverage_gaps(read_table(spark, data_dir, "fleet_registry"), read_table(spark, data_dir, "count_history"), as_of)
 
 
+def registry_freshness(spark: SparkSession, data_dir: str, as_of=DAY_MONITOR_AS_OF) -> DataFrame:
+    """Age of each registered table's newest data, and whether it is overdue."""
+    register_data_dir(spark, data_dir)
+    return registry.registry_freshness(spark, read_table(spark, data_dir, "watch_registry"), as_of)
+
+
 def registry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date columns of all the folder's tables, with their coverage and whether they are watched."""
     register_data_dir(spark, data_dir)

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch.functions.dates import days_before, in_days, leading_date, month_start, run_time, to_date_value
-from tablewatch.operators.profile import date_coverage
 from tablewatch.sources.catalog import location_contains, refuse_source, replace_external_table, table_location, table_scan
+from tablewatch.sources.footers import footer_coverage
 
 OUTCOMES = ("extracted", "older", "newer", "undated")
 
@@ -90,9 +90,10 @@ def extract_with_coverage(
     days_lookback: int = 180,
     run_ts: dt.datetime | str | None = None,
 ) -> DataFrame:
-    """Run the lookback extract, then summarise the saved table (first date, last date, rows)."""
-    saved = lookback_extract(spark, source, target_table, target_path, as_of, days_lookback, run_ts)
-    return date_coverage(saved, "event_date")
+    """Run the lookback extract, then summarise the saved table (first date, last date, rows) from its files' footers."""
+    lookback_extract(spark, source, target_table, target_path, as_of, days_lookback, run_ts)
+    coverage = footer_coverage(spark, table_location(spark, target_table), "event_date")
+    return spark.createDataFrame([coverage], "earliest_date date, latest_date date, total_records bigint")
 
 
 def undated_rows(source: DataFrame, date_column: str = "event_date") -> DataFrame:

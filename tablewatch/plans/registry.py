@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewatch.functions.columns import quote_identifier
-from tablewatch.functions.dates import to_date_value
+from tablewatch.functions.dates import date_of, to_date_value
 from tablewatch.operators.profile import union_counts
 from tablewatch.sources.catalog import (
     base_location,
@@ -178,6 +178,43 @@ def coverage_gaps(registry: DataFrame, history: DataFrame, as_of: dt.date | str)
     )
 
 
+def registry_freshness(spark: SparkSession, registry: DataFrame, as_of: dt.date | str, rhythm_days: int = 180) -> DataFrame:
+    """How old each entry's newest data is, and whether that is longer than its table ever paused.
+
+    ``longest_gap`` is the most days between two neighbouring dates in the ``rhythm_days`` days up to
+    the newest date, and a table is ``overdue`` when its newest date is older than that.  Dates
+    from ``as_of`` on don't count.  A missing table or column has ``found`` false; an existing
+    table that can't be read fails the run.  Every table is read once, only its date column, and
+    collapses to its distinct days before anything is shuffled.
+    """
+    as_of = F.lit(to_date_value(as_of))
+    entries, dated = [], []
+    for number, row in enumerate(registry.select(*ENTRY_COLUMNS).distinct().collect()):
+        entry, field = Entry(*row), None
+        if None not in entry and table_exists(spark, entry.name):
+            table = table_scan(spark, entry.name)
+            field = resolve_column(table, entry.condition_column)
+        if field is not None:
+            day = date_of(F.col(quote_identifier(field.name)), field.dataType)
+            dated.append(table.select(day.alias("day")).where(F.col("day") < as_of).distinct().withColumn("entry", F.lit(number)))
+        entries.append((number, *entry, field is not None))
+    days = union_counts(dated) or spark.createDataFrame([], "day date, entry int")
+    series = Window.partitionBy("entry")
+    ages = (
+        days.withColumn("newest_date", F.max("day").over(series))
+        .where(F.col("day") >= F.date_sub("newest_date", rhythm_days))
+        .withColumn("gap", F.datediff("day", F.lag("day").over(series.orderBy("day"))))
+        .groupBy("entry")
+        .agg(F.max("day").alias("newest_date"), F.max("gap").alias("longest_gap"))
+    )
+    age = F.datediff(as_of, "newest_date")
+    return (
+        spark.createDataFrame(entries, "entry int, schema_name string, table_name string, condition_column string, found boolean")
+        .join(ages, "entry", "left")
+        .select(*ENTRY_COLUMNS, "found", "newest_date", age.alias("days_since_newest"), "longest_gap", (age > F.col("longest_gap")).alias("overdue"))
+    )
+
+
 def registry_candidates(spark: SparkSession, registry: DataFrame, tables: list[str]) -> DataFrame:
     """Every date or timestamp column of the named catalog tables, with its coverage.
 

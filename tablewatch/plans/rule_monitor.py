@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 
 from tablewatch.functions.dates import to_date_value
 from tablewatch.functions.rules import strip_where
-from tablewatch.operators.profile import rule_profile, union_counts
+from tablewatch.operators.profile import column_profile, rule_profile, union_counts
 from tablewatch.operators.trend import rule_trend_report
 from tablewatch.sources.catalog import append_partitioned, ensure_table, refresh_stats, table_scan
 from tablewatch.sources.claims import claimed
 from tablewatch.sources.schemas import RULE_HISTORY_SCHEMA
 
 HISTORY_COLUMNS = [f.name for f in RULE_HISTORY_SCHEMA.fields]
+COLUMN_PROFILE_SCHEMA = (
+    "schema_name string, table_name string, column_name string, row_count bigint, null_count bigint, blank_count bigint, "
+    "distinct_count bigint, smallest_number double, largest_number double, earliest_date date, latest_date date"
+)
 
 
 class RuleSetError(ValueError):
@@ -104,6 +108,23 @@ def rule_profile_snapshot(spark: SparkSession, rule_set: DataFrame, as_of: dt.da
     return union_counts(frames) if frames else spark.createDataFrame([], RULE_HISTORY_SCHEMA)
 
 
+def rule_column_profile(spark: SparkSession, rule_set: DataFrame) -> DataFrame:
+    """Profile of every column of the rule set's tables, to write rules and their bounds from.
+
+    Predicates don't matter here, so a table whose rule is still missing or wrong is profiled
+    too.  A name that isn't ``schema.table``, or a missing table, fails the run.
+    """
+    named = rule_set_validation(rule_set).select("qualified_name", "schema_name", "table_name").distinct().collect()
+    if bad := [row.qualified_name for row in named if row.schema_name is None]:
+        raise RuleSetError(f"not names of tables: {bad}")
+    names = ["schema_name", "table_name"]
+    profiles = [
+        column_profile(table_scan(spark, f"{schema}.{table}")).select(F.lit(schema).alias(names[0]), F.lit(table).alias(names[1]), "*")
+        for schema, table in sorted({(row.schema_name, row.table_name) for row in named})
+    ]
+    return union_counts(profiles) or spark.createDataFrame([], COLUMN_PROFILE_SCHEMA)
+
+
 def record_rule_snapshot(
     spark: SparkSession,
     rule_set: DataFrame,
