@@ -10,6 +10,9 @@ blocks of bounded size.  Each block sends the n-grams it holds, once each and pa
 buckets by their hash; a bucket adds up the training counts of all blocks and sends every
 block the totals of its own n-grams.  With these a block builds the part of the automaton
 that its texts can reach.  An n-gram of any frequency is one entry for each block.
+
+Places within a block or bucket are 32-bit numbers, and arrays go as soon as they have been
+used, so that a worker needs about a hundred bytes for each token of a block.
 """
 
 from __future__ import annotations
@@ -39,12 +42,14 @@ TOTALS = "block bigint, bucket int, counts binary, words bigint, tokens bigint"
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Numbers byte place by byte place, which compresses well when they are small."""
-    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+    """Numbers byte place by byte place, compressed, with the number of bytes in front."""
+    places = np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1).T)
+    return places.nbytes.to_bytes(8, "little") + pa.compress(places, "zstd", asbytes=True)
 
 
 def unpack(packed: bytes, kind: str) -> np.ndarray:
-    places = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    unpacked = pa.decompress(memoryview(packed)[8:], int.from_bytes(packed[:8], "little"), "zstd")
+    places = np.frombuffer(unpacked, np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(places.T).view(kind).ravel()
 
 
@@ -59,6 +64,18 @@ class Grams:
     at: np.ndarray
 
 
+def distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each different number stands (one place of several), in rising order, and the rank of every number among them."""
+    order = np.argsort(numbers)
+    in_order = numbers[order]
+    new = np.ones(len(numbers), bool)
+    np.not_equal(in_order[1:], in_order[:-1], out=new[1:])
+    del in_order
+    rank = np.empty(len(numbers), np.int32)
+    rank[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    return order[new], rank
+
+
 def _mixed(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     mixed = (context ^ (context >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + word
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -70,17 +87,21 @@ def block_grams(tokens: np.ndarray, words: np.ndarray, first: np.ndarray, order:
 
     Keys are 64-bit hashes, odd for single words and even for longer n-grams.
     """
-    none = np.zeros(len(words), np.int64)
-    found = [Grams(none, np.arange(len(words)), none, words | np.uint64(1), tokens.astype(np.int64))]
+    none = np.zeros(len(words), np.int32)
+    found = [Grams(none, np.arange(len(words), dtype=np.int32), none, words | np.uint64(1), tokens.astype(np.int32, copy=False))]
     for _ in range(1, order):
         last = found[-1]
-        before = np.where(first, -1, np.concatenate([[-1], last.at[:-1]]))
-        ends = np.flatnonzero(before >= 0)
-        codes, some, place = np.unique(before[ends] * len(words) + tokens[ends], return_index=True, return_inverse=True)
-        context, word = np.divmod(codes, len(words))
-        at = np.full(len(tokens), -1)
-        at[ends] = place
-        found.append(Grams(context, word, last.at[ends[some]], _mixed(last.key[context], words[word]) & ~np.uint64(1), at))
+        codes = np.full(len(tokens), -1)
+        np.multiply(last.at[:-1], len(words), out=codes[1:], dtype=np.int64)
+        codes[1:] += tokens[1:]
+        codes[1:][last.at[:-1] < 0] = -1
+        codes[first] = -1
+        # the first token begins a text, so -1 is always there and comes first
+        some, at = distinct(codes)
+        some, at = some[1:], np.subtract(at, 1, out=at)
+        context, word = (part.astype(np.int32) for part in np.divmod(codes[some], len(words)))
+        del codes
+        found.append(Grams(context, word, last.at[some], _mixed(last.key[context], words[word]) & ~np.uint64(1), at))
     return found
 
 
@@ -94,7 +115,7 @@ class BackoffAutomaton:
         # state 0 has no context; n-grams shorter than the order are the other states
         starts = np.cumsum([0, 1, *map(len, counts[:-1])])
         self.fail, self.fail_weight = np.zeros(starts[-1], np.int64), np.zeros(starts[-1])
-        first_targets = starts[1] + np.arange(self.words) if len(grams) > 1 else np.zeros(self.words, np.int64)
+        first_targets = (starts[1] + np.arange(self.words) if len(grams) > 1 else np.zeros(self.words)).astype(np.int32)
         arcs, weights, targets, chance = [np.arange(self.words)], [self.base], [first_targets], 10**self.base
         for n in range(1, len(grams)):
             gram, total, met = grams[n], counts[n], counts[n - 1]
@@ -105,14 +126,20 @@ class BackoffAutomaton:
             self.fail_weight[states] = np.log10(np.divide(lent, met + lent, out=np.ones(len(met)), where=met > 0))
             seen = np.flatnonzero(total)
             context = gram.context[seen]
-            chance_of_all = np.zeros(len(total))
-            chance_of_all[seen] = (total[seen] + lent[context] * chance[gram.suffix[seen]]) / (met[context] + lent[context])
-            chance = chance_of_all
+            chance_of_seen = (total[seen] + lent[context] * chance[gram.suffix[seen]]) / (met[context] + lent[context])
             arcs.append((starts[n] + context) * self.words + gram.word[seen])
-            weights.append(np.log10(chance[seen]))
-            targets.append(starts[n + 1] + seen if n + 1 < len(grams) else starts[n] + gram.suffix[seen])
+            weights.append(np.log10(chance_of_seen))
+            if n + 1 < len(grams):
+                chance = np.zeros(len(total))
+                chance[seen] = chance_of_seen
+            del chance_of_seen
+            targets.append((starts[n + 1] + seen if n + 1 < len(grams) else starts[n] + gram.suffix[seen]).astype(np.int32))
         # contexts rise in each n-gram table and tables follow each other, so arcs are in order
-        self.arcs, self.weights, self.targets = np.concatenate(arcs), np.concatenate(weights), np.concatenate(targets)
+        self.arcs = np.concatenate(arcs)
+        del arcs
+        self.weights = np.concatenate(weights)
+        del weights
+        self.targets = np.concatenate(targets)
 
     def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """New states and log-probabilities after each state has read its word."""
@@ -187,13 +214,30 @@ def _blocks(block_tokens: int):
     return build
 
 
-def _grams_of(block: dict, order: int) -> tuple[np.ndarray, np.ndarray, list[Grams], np.ndarray]:
-    """Tokens, lengths and n-grams of a block, and the order of all their keys."""
-    tokens, lengths = unpack(block["tokens"], "i4"), np.asarray(block["lengths"])
+def _rows(batch: pa.RecordBatch | pa.Table) -> Iterator[dict]:
+    """One row at a time, as a block is large."""
+    for n in range(batch.num_rows):
+        yield from batch.slice(n, 1).to_pylist()
+
+
+def _grams_of(block: dict, order: int) -> tuple[np.ndarray, np.ndarray, list[Grams]]:
+    """Tokens, lengths and n-grams of a block, whose packed tokens and words are taken out."""
+    tokens, words, lengths = unpack(block.pop("tokens"), "i4"), unpack(block.pop("words"), "u8"), np.asarray(block["lengths"])
     first = np.zeros(len(tokens), bool)
     first[np.cumsum(lengths) - lengths] = True
-    grams = block_grams(tokens, unpack(block["words"], "u8"), first, order)
-    return tokens, lengths, grams, np.argsort(np.concatenate([gram.key for gram in grams]), kind="stable")
+    return tokens, lengths, block_grams(tokens, words, first, order)
+
+
+def _by_key(grams: list[Grams]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all n-grams, and their order."""
+    keys = np.concatenate([gram.key for gram in grams])
+    return keys, np.argsort(keys, kind="stable")
+
+
+def _met(gram: Grams, learn: np.ndarray) -> np.ndarray:
+    """How often training texts hold each n-gram."""
+    # tokens that don't count go to a place before the first
+    return np.bincount(np.where(learn, gram.at, np.int32(-1)) + np.int32(1), minlength=len(gram.key) + 1)[1:].astype(np.uint32)
 
 
 def _sent(order: int, buckets: int):
@@ -201,11 +245,14 @@ def _sent(order: int, buckets: int):
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in batch.to_pylist():
-                _, lengths, grams, by_key = _grams_of(block, order)
+            for block in _rows(batch):
+                _, lengths, grams = _grams_of(block, order)
                 learn = np.repeat(np.asarray(block["learn"]), lengths)
-                counts = np.concatenate([np.bincount(gram.at[learn & (gram.at >= 0)], minlength=len(gram.key)) for gram in grams])[by_key]
-                keys = np.concatenate([gram.key for gram in grams])[by_key]
+                counts = np.concatenate([_met(gram, learn) for gram in grams])
+                keys, by_key = _by_key(grams)
+                del grams, learn
+                keys, counts = keys[by_key], counts[by_key]
+                del by_key
                 bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
                 starts = np.flatnonzero(np.diff(bucket, prepend=np.uint64(buckets)))
                 parts = list(zip(starts, [*starts[1:], len(keys)]))
@@ -214,7 +261,7 @@ def _sent(order: int, buckets: int):
                         pa.array(bucket[starts].astype(np.int32)),
                         pa.array([block["block"]] * len(parts), pa.int64()),
                         pa.array([pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
-                        pa.array([pack(counts[a:b].astype(np.uint32)) for a, b in parts], pa.binary()),
+                        pa.array([pack(counts[a:b]) for a, b in parts], pa.binary()),
                     ],
                     ["bucket", "block", "keys", "counts"],
                 )
@@ -224,20 +271,25 @@ def _sent(order: int, buckets: int):
 
 def _added(sent: pa.Table) -> pa.Table:
     """Add up one bucket and answer each block; the first row also tells how many words and tokens training met."""
-    keys = [np.cumsum(unpack(packed.as_py(), "u8"), dtype=np.uint64) for packed in sent.column("keys")]
-    counts = np.concatenate([unpack(packed.as_py(), "u4") for packed in sent.column("counts")])
-    different, place = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(place, counts, len(different)).astype(np.uint64)
-    single = totals[(different & np.uint64(1)) == 1]
-    answers = np.split(totals[place], np.cumsum([len(part) for part in keys])[:-1])
-    rest = [0] * (len(keys) - 1)
+    parts = [np.cumsum(unpack(packed.as_py(), "u8"), dtype=np.uint64) for packed in sent.column("keys")]
+    ends = np.cumsum([len(part) for part in parts])
+    keys = np.concatenate(parts)
+    del parts
+    some, place = distinct(keys)
+    single = (keys[some] & np.uint64(1)) == 1
+    del keys
+    totals = np.zeros(len(some), np.uint64)
+    for packed, at in zip(sent.column("counts"), np.split(place, ends[:-1])):
+        np.add.at(totals, at, unpack(packed.as_py(), "u4").astype(np.uint64))
+    answers = (totals[at] for at in np.split(place, ends[:-1]))
+    rest = [0] * (len(ends) - 1)
     return pa.table(
         {
             "block": sent.column("block"),
             "bucket": sent.column("bucket"),
             "counts": pa.array([pack(answer) for answer in answers], pa.binary()),
-            "words": pa.array([np.count_nonzero(single), *rest], pa.int64()),
-            "tokens": pa.array([int(single.sum()), *rest], pa.int64()),
+            "words": pa.array([np.count_nonzero(totals[single]), *rest], pa.int64()),
+            "tokens": pa.array([int(totals[single].sum()), *rest], pa.int64()),
         }
     )
 
@@ -247,19 +299,23 @@ def _scored(order: int, n_tokens: int, n_words: int):
 
     def score(blocks: pa.Table, totals: pa.Table) -> pa.Table:
         (block,) = blocks.to_pylist()
-        tokens, lengths, grams, by_key = _grams_of(block, order)
-        sorted_counts = np.concatenate([unpack(packed.as_py(), "u8") for packed in totals.sort_by("bucket").column("counts")])
-        counts = np.empty(len(by_key))
-        counts[by_key] = sorted_counts
-        parts = np.split(counts, np.cumsum([len(gram.key) for gram in grams])[:-1])
-        model = BackoffAutomaton(grams, parts, n_tokens, n_words)
+        tokens, lengths, grams = _grams_of(block, order)
+        _, by_key = _by_key(grams)
+        counts, start = np.empty(len(by_key)), 0
+        for packed in totals.sort_by("bucket").column("counts"):
+            part = unpack(packed.as_py(), "u8")
+            counts[by_key[start : start + len(part)]] = part
+            start += len(part)
+        del by_key
+        model = BackoffAutomaton(grams, np.split(counts, np.cumsum([len(gram.key) for gram in grams])[:-1]), n_tokens, n_words)
+        del grams, counts
         starts = np.cumsum(lengths) - lengths
         return pa.table(
             {
                 "doc_id": pa.array(block["doc_ids"], blocks.schema.field("doc_ids").type.value_type),
                 "held_out": pa.array([not learned for learned in block["learn"]]),
                 "n_tokens": pa.array(lengths, pa.int64()),
-                "n_known": pa.array(np.add.reduceat(model.known[tokens].astype(np.int64), starts)),
+                "n_known": pa.array(np.add.reduceat(model.known[tokens], starts, dtype=np.int64)),
                 "base_score": pa.array(np.add.reduceat(model.base[tokens], starts)),
                 "score": pa.array(np.add.reduceat(model.read(tokens, lengths, order - 1), starts)),
             }
@@ -282,7 +338,8 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = ORDER, bloc
     id_kind = documents.schema["doc_id"].dataType
     rows = documents.select("doc_id", (~held_out).alias("learn"), F.col("text").cast("binary").alias("text"))
     kinds = f"block bigint, doc_ids array<{id_kind.simpleString()}>, learn array<boolean>, lengths array<bigint>, words binary, tokens binary"
-    rows.mapInArrow(_blocks(block_tokens), kinds).write.parquet(f"{folder}/blocks")
+    # a block is one large row, and Spark reads thousands of rows of a file at once
+    rows.mapInArrow(_blocks(block_tokens), kinds).write.option("maxRecordsPerFile", 1).parquet(f"{folder}/blocks")
     blocks = spark.read.schema(kinds).parquet(f"{folder}/blocks")
 
     size = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, length: total + length))).first()[0] or 0

@@ -3,14 +3,18 @@
 All texts, pages and labels here are made up for the tests.
 """
 
+import glob
 import hashlib
 import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +94,29 @@ def test_chances_of_all_words_sum_to_one():
         assert sum(10**weights) + unknown * 10 ** model.fail_weight[state] == pytest.approx(1)
 
 
+def test_n_grams_of_a_block_take_little_memory():
+    rng = np.random.default_rng(3)
+    size, words = 1 << 19, 1 << 15
+    tokens, first = (words * rng.random(size) ** 4).astype(np.int32), np.arange(size) % 500 == 0
+    block = {"block": 1, "doc_ids": [*range(0, size, 500)], "learn": [True] * first.sum(), "lengths": np.diff([*np.flatnonzero(first), size]).tolist(),
+             "words": backoff_lm.pack(rng.integers(0, 1 << 63, words, np.uint64)), "tokens": backoff_lm.pack(tokens)}
+    batch = pa.RecordBatch.from_pylist([block])
+    tracemalloc.start()
+    try:
+        (sent,) = backoff_lm._sent(2, 4)(iter([batch]))
+        assert tracemalloc.get_traced_memory()[1] < 80 * size
+    finally:
+        tracemalloc.stop()
+    assert sum(np.sum(backoff_lm.unpack(counts.as_py(), "u4")) for counts in sent.column("counts")) == 2 * size - first.sum()
+
+
+def test_blocks_are_read_one_at_a_time(documents, workdir, monkeypatch):
+    monkeypatch.setattr(backoff_lm, "shared_scratch_dir", lambda spark, prefix: f"{workdir}/{prefix}")
+    backoff_lm.score_texts(documents, F.col("doc_id") % 5 == 0, block_tokens=300)
+    rows = [pq.read_metadata(file).num_rows for file in glob.glob(f"{workdir}/*/blocks/*.parquet")]
+    assert sum(rows) > 3 and max(rows) == 1
+
+
 def brute_alignment(text, aligner):
     """Both tokenizers on the whole text, cut by the bytes of their tokens."""
     if not text:
