@@ -8,7 +8,8 @@ tokens stand for tell where each ends.  Where tokens of both end together, a gro
 
 Both tokenizers always cut before a single space between two words, and between a letter
 and the marks that end a word.  Texts are therefore aligned word by word, and a worker
-remembers words without their marks, in a memory of bounded size.
+remembers words without their marks, in a memory of bounded size.  The links of a text are
+saved as packed numbers, since Spark reads those of thousands of texts at once.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tablewatch.llm.backoff_lm import pack, unpack
 from tablewatch.llm.memory import Memory
 from tablewatch.sources.catalog import shared_scratch_dir
 
@@ -193,7 +195,7 @@ def aligned(text: Column, first_file: str, second_file: str, remembered: int = R
 
 
 def _digests(first_file: str, second_file: str, remembered: int):
-    """As ``aligned``, for rows of doc_id and text, with a digest in place of the groups."""
+    """As ``aligned``, for rows of doc_id and text, with a digest in place of the groups, and packed links."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(first_file, second_file, remembered)
@@ -202,20 +204,34 @@ def _digests(first_file: str, second_file: str, remembered: int):
                 part = batch.slice(start, BATCH)
                 found = ((groups and hashlib.sha256(groups.encode()).hexdigest(), *rest) for groups, *rest in (aligner.align(text.as_py() or "") for text in part.column("text")))
                 digests, firsts, seconds, links = zip(*found)
-                columns = [part.column("doc_id"), pa.array(firsts, pa.int64()), pa.array(seconds, pa.int64()), pa.array(digests, pa.string()), _lists(links)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "groups_sha256", "links"])
+                numbers = [pa.array(values, pa.int64()) for values in (firsts, seconds, [len(pairs) // 8 for pairs in links])]
+                packed = pa.array([pairs and pack(np.frombuffer(pairs, np.int64)) for pairs in links], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *numbers, pa.array(digests, pa.string()), packed], ["doc_id", "n_a", "n_b", "n_links", "groups_sha256", "links"])
         aligner.memory.clear()  # the worker goes on to other steps
 
     return align
 
 
+def _unpacked(packed: pa.Array) -> np.ndarray:
+    """The links of several texts, one after the other."""
+    return np.concatenate([np.zeros(0, np.int64), *(unpack(links, "i8") for links in packed.to_pylist() if links)])
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often some texts at a time hold each pair."""
+    for batch in batches:
+        for start in range(0, len(batch), BATCH):
+            found = np.unique(_unpacked(batch.column("links").slice(start, BATCH)), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()) for numbers in found], ["pair", "count"])
+
+
 def pair_counts(links: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of a column ``links`` in order, how often each occurs, and whether no pair of its second id occurs more often.
+    """Pairs of a column ``links`` (packed) in order, how often each occurs, and whether no pair of its second id occurs more often.
 
     Of two tokens that end together one is the end of the other, so there are at most as many
     pairs as both vocabularies have bytes, however large the corpus is.
     """
-    counted = links.select(F.explode("links").alias("pair")).groupBy("pair").agg(F.count("*").alias("count")).toArrow()
+    counted = links.select("links").mapInArrow(_counted, "pair bigint, count bigint").groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
     pairs, counts = (counted.column(name).to_numpy().astype(np.int64) for name in ("pair", "count"))
     order = np.argsort(pairs)
     pairs, counts = pairs[order], counts[order]
@@ -225,21 +241,20 @@ def pair_counts(links: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return pairs, counts, counts == most[place]
 
 
-def _support(links: Column, pairs: np.ndarray, counts: np.ndarray, best: np.ndarray) -> Column:
-    """How many links of a text are the best of their second id, and the counts of all its links added up."""
+def _supported(pairs: np.ndarray, counts: np.ndarray, best: np.ndarray):
+    """Add how many links of a text are the best of their second id, and the counts of all its links added up."""
 
-    def totals(lists: pa.ListArray) -> pa.StructArray:
-        places = np.searchsorted(pairs, lists.flatten().to_numpy())
-        ends = np.cumsum(np.concatenate([[0], lists.value_lengths().to_numpy()]))
-        sums = [np.diff(np.concatenate([[0], np.cumsum(values[places], dtype=np.int64)])[ends]) for values in (best, counts)]
-        return pa.StructArray.from_arrays([pa.array(total, pa.int64()) for total in sums], ["n_best", "count_sum"])
-
-    @F.arrow_udf("struct<n_best:bigint,count_sum:bigint>")
-    def support(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            yield pa.concat_arrays([totals(lists.slice(start, BATCH)) for start in range(0, len(lists), BATCH)])
+    def support(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), BATCH):
+                part = batch.slice(start, BATCH)
+                places = np.searchsorted(pairs, _unpacked(part.column("links")))
+                ends = np.cumsum(np.concatenate([[0], part.column("n_links").to_numpy()]))
+                sums = [np.diff(np.concatenate([[0], np.cumsum(values[places], dtype=np.int64)])[ends]) for values in (best, counts)]
+                kept = [part.column(name) for name in ("doc_id", "n_a", "n_b", "n_links", "groups_sha256")]
+                yield pa.RecordBatch.from_arrays([*kept, *(pa.array(total, pa.int64()) for total in sums)], ["doc_id", "n_a", "n_b", "n_links", "groups_sha256", "n_best", "count_sum"])
 
-    return support(links)
+    return support
 
 
 def align_documents(documents: DataFrame, first_file: str, second_file: str, remembered: int = REMEMBERED) -> DataFrame:
@@ -251,11 +266,10 @@ def align_documents(documents: DataFrame, first_file: str, second_file: str, rem
     counted each, other columns are ignored, and an empty table gives an empty result.
     """
     spark, folder = documents.sparkSession, shared_scratch_dir(documents.sparkSession, "token-align")
-    columns = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_a bigint, n_b bigint, groups_sha256 string, links array<bigint>"
-    documents.select("doc_id", "text").mapInArrow(_digests(first_file, second_file, remembered), columns).write.parquet(folder)
-    saved = spark.read.schema(columns).parquet(folder)
+    columns = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_a bigint, n_b bigint, n_links bigint, groups_sha256 string"
+    saved_columns = f"{columns}, links binary"
+    documents.select("doc_id", "text").mapInArrow(_digests(first_file, second_file, remembered), saved_columns).write.parquet(folder)
+    saved = spark.read.schema(saved_columns).parquet(folder)
+    supported = saved.mapInArrow(_supported(*pair_counts(saved)), f"{columns}, n_best bigint, count_sum bigint")
     # every two tokens that end together end a group, so a group has one link
-    links = F.size("links").cast("bigint")
-    return saved.withColumn("support", _support(F.col("links"), *pair_counts(saved))).select(
-        "doc_id", "n_a", "n_b", links.alias("n_groups"), links.alias("n_links"), "support.n_best", "support.count_sum", "groups_sha256"
-    )
+    return supported.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")

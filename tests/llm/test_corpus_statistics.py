@@ -154,6 +154,13 @@ def test_token_alignment(documents, no_documents):
     assert all((shown[doc_id].groups, shown[doc_id].n_first) == found[:2] for doc_id, found in rows)
 
 
+def test_links_of_texts_are_saved_packed(documents, workdir, monkeypatch):
+    monkeypatch.setattr(token_align, "shared_scratch_dir", lambda spark, prefix: f"{workdir}/{prefix}")
+    found = token_align.align_documents(documents, tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+    links = pq.read_table(f"{workdir}/token-align", columns=["links"])
+    assert 0 < links.nbytes < 4 * sum(row.n_links for row in found.collect())
+
+
 def test_alignment_of_random_signs_with_a_small_memory():
     aligner = token_align.Aligner(tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"), 20_000)
     signs, rng = [*"abc ABC  019.,'!-\n\t", "the", "ing", "'s", "é", "ß", "日", "😀", "👩‍🚀", "　", "\x1c", "<s>", "<0x0A>", "²", "क्", "▁"], random.Random(2)
