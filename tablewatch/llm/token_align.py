@@ -2,14 +2,14 @@
 
 ``first`` is a byte-level BPE of the tokenizers library and reads a space and the text;
 ``second`` is a SentencePiece model with byte fallback, which puts that space in front by
-itself.  Both tell which characters a token covers.  These spans are exact as long as tokens
-keep to whole characters; inside a character that several tokens share, the bytes that the
-tokens stand for tell where each ends.  Where tokens of both end together, a group ends.
-
-Both tokenizers always cut before a single space between two words, and between a letter
-and the marks that end a word.  Texts are therefore aligned word by word, and a worker
-remembers words without their marks, in a memory of bounded size.  The links of a text are
-saved as packed numbers, since Spark reads those of thousands of texts at once.
+itself.  The bytes that the tokens stand for tell where each ends, also inside a character
+that several tokens share.  Where tokens of both end together, a group ends.
+
+Both tokenizers always cut before a single space between two words.  Texts are therefore
+aligned word by word, and a worker remembers words in a memory of bounded size.  It learns
+the new words of many texts together, so that both tokenizers and the search for common
+ends run over thousands of words at a time.  The links of a text are saved as packed
+numbers, since Spark reads those of thousands of texts at once.
 """
 
 from __future__ import annotations
@@ -17,11 +17,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
-from string import ascii_letters
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +33,10 @@ from tablewatch.llm.memory import Memory
 from tablewatch.sources.catalog import shared_scratch_dir
 
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
-END_MARKS = "!$%&*#,.:;?"
 #: Bytes of words that a worker remembers, and texts whose results it holds at once.
 REMEMBERED, BATCH = 160 << 20, 256
+#: Characters of texts whose words are learned together, words that tokenizers read as one text, and such texts at once.
+READ, JOINED, LEARNED = 1 << 20, 64, 256
 #: Printable bytes stand for themselves in byte-level tokens; the others are numbered from 256 on.
 PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 PAIR = 1 << 32
@@ -45,36 +44,34 @@ Groups = tuple[str, int, int, bytes]
 ALIGNED = "struct<groups:string,n_first:bigint,n_second:bigint,links:array<bigint>>"
 
 
-def _first_bytes(tokenizer: Tokenizer) -> dict[int, bytes]:
+def _first_bytes(tokenizer: Tokenizer) -> list[bytes]:
+    """The bytes of each token; none for added tokens that aren't spelled in byte signs."""
     spelled = {chr(byte): byte for byte in PRINTABLE}
     spelled |= {chr(256 + n): byte for n, byte in enumerate(sorted(set(range(256)) - set(PRINTABLE)))}
-    return {token: bytes(map(spelled.__getitem__, entry)) for entry, token in tokenizer.get_vocab(with_added_tokens=False).items() if set(entry) <= set(spelled)}
+    entries = tokenizer.get_vocab(with_added_tokens=False)
+    found = [b""] * (max(tokenizer.get_vocab().values()) + 1)
+    for entry, token in entries.items():
+        if set(entry) <= set(spelled):
+            found[token] = bytes(map(spelled.__getitem__, entry))
+    return found
 
 
-def _second_bytes(model: SentencePieceProcessor) -> dict[int, bytes]:
-    pieces = {n: model.id_to_piece(n) for n in range(model.get_piece_size())}
-    return {n: bytes([int(piece[3:-1], 16)]) if model.is_byte(n) else piece.replace("▁", " ").encode() for n, piece in pieces.items()}
+def _second_bytes(model: SentencePieceProcessor) -> list[bytes]:
+    pieces = map(model.id_to_piece, range(model.get_piece_size()))
+    return [bytes([int(piece[3:-1], 16)]) if model.is_byte(n) else piece.replace("▁", " ").encode() for n, piece in enumerate(pieces)]
 
 
-def exact_ends(spans: list[tuple[int, int]], tokens: list[bytes]) -> list[int]:
-    """Byte at which each token ends: from its span if that ends with a whole token, else from the token's bytes."""
-    ends, at = [], 0
-    for token, (start, end), (following, _) in zip(tokens, spans, [*spans[1:], (spans[-1][1], 0)]):
-        at = end if start < end == following else at + len(token)
-        ends.append(at)
-    return ends
-
-
-def _joined(ids: list[int], ends: list[int], other_ids: list[int], other_ends: list[int]) -> Groups:
-    """Cut two runs of tokens where both end together."""
-    places = {end: m for m, end in enumerate(other_ends, 1)}
-    groups, links, a, b = [], [], 0, 0
-    for n, end in enumerate(ends, 1):
-        if m := places.get(end):
-            groups.append(f"{ids[a]}|{other_ids[b]}" if n + m == a + b + 2 else f"{','.join(map(str, ids[a:n]))}|{','.join(map(str, other_ids[b:m]))}")
-            links.append(ids[n - 1] * PAIR + other_ids[m - 1])
-            a, b = n, m
-    return ";".join(groups), len(ids), len(other_ids), array("q", links).tobytes()
+def _runs(texts: Iterable[str], size: int) -> Iterator[list[str]]:
+    """Texts that follow each other, up to so many characters or one longer text."""
+    run, held = [], 0
+    for text in texts:
+        if run and held + len(text) > size:
+            yield run
+            run, held = [], 0
+        run.append(text)
+        held += len(text)
+    if run:
+        yield run
 
 
 class Aligner:
@@ -87,82 +84,90 @@ class Aligner:
         self.first.no_padding()
         self.second = SentencePieceProcessor(model_file=second_file)
         self.first_bytes, self.second_bytes = _first_bytes(self.first), _second_bytes(self.second)
-        pieces = list(map(self.second.id_to_piece, self.second_bytes))
-        self.marks = "".join(mark for mark in END_MARKS if not any(a.isalpha() and b == mark for piece in pieces for a, b in zip(piece, piece[1:])))
-        self.keeps_letters = all(
-            self._groups(letter, self.first.encode(f" {letter}", add_special_tokens=False), self.second.encode(letter, return_type="offset_mapping"))
-            for letter in ascii_letters
-        )
+        self.first_sizes, self.second_sizes = (np.array(list(map(len, tokens))) for tokens in (self.first_bytes, self.second_bytes))
+        # ids as they stand in groups: inside a run of tokens, at the end of the first's, at the end of the second's
+        self.ids = max(len(self.first_bytes), len(self.second_bytes))
+        self.written = [f"{n}{mark}" for mark in ",|;" for n in range(self.ids)]
+        self.written_sizes = np.array(list(map(len, self.written)))
         self.memory = Memory(remembered)
         self.words: dict[str, Groups | None] = self.memory.share({})
         self.added = 0
 
-    def _groups(self, word: str, first, second: dict) -> Groups | None:
-        """Groups as text, tokens of both, and packed links; None if the tokens don't give the word back."""
-        ids, spans, other_ids, other_spans = first.ids, first.offsets, second["ids"], second["offsets"]
-        tokens, other = [self.first_bytes.get(n, b"") for n in ids], [self.second_bytes[n] for n in other_ids]
-        if not b"".join(tokens) == b"".join(other) == b" " + word.encode():
-            return None
-        # the second's spans begin after the space that it has put in front
-        place = [0, *accumulate((len(letter.encode()) for letter in word), initial=1)]
-        ends = exact_ends([(place[a], place[b]) for a, b in spans], tokens)
-        return _joined(ids, ends, other_ids, exact_ends([(place[a + 1], place[b + 1]) for a, b in other_spans], other))
-
-    def _letter_groups(self, word: str, second: dict) -> Groups:
-        """As ``_groups`` for a word of ASCII letters, whose spans are exact."""
-        # never cut, so it can go straight to the merges; there the space is one sign of two bytes
-        tokens = self.first.model.tokenize(f"Ġ{word}")
-        return _joined([token.id for token in tokens], [token.offsets[1] - 1 for token in tokens], second["ids"], [end + 1 for _, end in second["offsets"]])
-
-    def _plain(self, word: str) -> bool:
-        return self.keeps_letters and word.isascii() and word.isalpha()
+    def _groups(self, words: list[str], ids: np.ndarray, other_ids: np.ndarray) -> Iterator[Groups]:
+        """Cut the tokens of words that follow each other where both end together.
+
+        For each word: groups as text, tokens of both, and packed links.
+        """
+        ends, other_ends = np.cumsum(self.first_sizes[ids]), np.cumsum(self.second_sizes[other_ids])
+        last, other_last = np.isin(ends, other_ends), np.isin(other_ends, ends)
+        # in each group the first's tokens stand before the second's
+        group, other_group = np.cumsum(last) - last, np.cumsum(other_last) - other_last
+        order = np.argsort(np.concatenate([2 * group, 2 * other_group + 1]), kind="stable")
+        signs = np.concatenate([ids + self.ids * last, other_ids + 2 * self.ids * other_last])[order]
+        text, text_ends = "".join(map(self.written.__getitem__, signs.tolist())), np.cumsum(self.written_sizes[signs])
+        links = (ids[last] * PAIR + other_ids[other_last]).tobytes()
+
+        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        linked, firsts, seconds = (np.searchsorted(found, word_ends, "right") for found in (ends[last], ends, other_ends))
+        texts = (text[start : end - 1] for start, end in pairwise([0, *text_ends[firsts + seconds - 1].tolist()]))
+        packed = (links[start:end] for start, end in pairwise([0, *(8 * linked).tolist()]))
+        return zip(texts, np.diff(firsts, prepend=0).tolist(), np.diff(seconds, prepend=0).tolist(), packed)
 
     def _keep(self, word: str, groups: Groups | None) -> None:
         self.words[word] = groups
         self.added += 400 + len(word) + (len(groups[0]) + len(groups[3]) if groups else 0)
 
-    def learn(self, words: set[str]) -> None:
-        """Align words, those that end in marks in two parts, and remember them."""
-        known, marked = self.words, []
-        wanted = set()
-        for word in words:
-            stem = word.rstrip(self.marks)
-            if len(stem) < len(word) and stem[-1:].isalpha():
-                # marks are aligned behind a letter, which is one token of its own in both
-                marks = f"a{word[len(stem):]}"
-                marked.append((word, stem, marks))
-                wanted.update((stem, marks))
+    def _learn(self, parts: list[list[str]]) -> None:
+        """Align words, those of a part as one text, and remember them; None for a word that its tokens don't give back."""
+        texts = list(map(" ".join, parts))
+        firsts = self.first.encode_batch_fast([f" {text}" for text in texts], add_special_tokens=False)
+        words, ids, other_ids, apart = [], [], [], []
+        for part, text, first, second in zip(parts, texts, firsts, self.second.encode(texts, num_threads=1)):
+            first = first.ids
+            if b"".join(map(self.first_bytes.__getitem__, first)) == b"".join(map(self.second_bytes.__getitem__, second)) == b" " + text.encode():
+                words += part
+                ids += first
+                other_ids += second
+            elif len(part) > 1:
+                apart += ([word] for word in part)
             else:
-                wanted.add(word)
-        if new := list(wanted.difference(known)):
-            seconds = self.second.encode(new, return_type="offset_mapping", num_threads=1)
-            firsts = iter(self.first.encode_batch([f" {word}" for word in new if not self._plain(word)], add_special_tokens=False))
-            for word, second in zip(new, seconds):
-                self._keep(word, self._letter_groups(word, second) if self._plain(word) else self._groups(word, next(firsts), second))
-        for word, stem, marks in marked:
-            if word in known:
-                continue
-            if (found := known[stem]) and (behind := known[marks]):
-                groups = f"{found[0]};{behind[0].partition(';')[2]}"
-                self._keep(word, (groups, found[1] + behind[1] - 1, found[2] + behind[2] - 1, found[3] + behind[3][8:]))
-            else:
-                self._keep(word, None)
+                self._keep(part[0], None)
+        if words:
+            for word, groups in zip(words, self._groups(words, np.array(ids), np.array(other_ids))):
+                self._keep(word, groups)
+        if apart:
+            self._learn(apart)
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Align words and remember them."""
+        inner, outer = [], []
+        for word in words:
+            # white space at the edge of a text would run into the space between two words
+            (inner if len(word.strip()) == len(word) else outer).append(word)
+        parts = [*(inner[start : start + JOINED] for start in range(0, len(inner), JOINED)), *([word] for word in outer)]
+        for start in range(0, len(parts), LEARNED):
+            self._learn(parts[start : start + LEARNED])
 
-    def align(self, text: str) -> Groups:
-        if not text:
-            return "", 0, 0, b""
-        # what earlier texts have added may empty the memory, never what this text adds itself
-        self.memory.add(self.added)
-        self.added = 0
-        words = WORD_BREAK.split(text)
-        if new := set(words).difference(self.words):
-            self.learn(new)
+    def _text_groups(self, words: list[str]) -> Groups:
         found = list(map(self.words.__getitem__, words))
-        if None in found:
+        if not found or None in found:
             return "", 0, 0, b""
         groups, firsts, seconds, links = zip(*found)
         return ";".join(groups), sum(firsts), sum(seconds), b"".join(links)
 
+    def align_all(self, texts: Iterable[str]) -> Iterator[Groups]:
+        for run in _runs(texts, READ):
+            # what earlier texts have added may empty the memory, never what these texts add themselves
+            self.memory.add(self.added)
+            self.added = 0
+            words = [WORD_BREAK.split(text) if text else [] for text in run]
+            self.learn(set().union(*words).difference(self.words))
+            yield from map(self._text_groups, words)
+
+    def align(self, text: str) -> Groups:
+        (found,) = self.align_all([text])
+        return found
+
 
 @lru_cache(maxsize=1)
 def _aligner(first_file: str, second_file: str, remembered: int) -> Aligner:
@@ -187,7 +192,7 @@ def aligned(text: Column, first_file: str, second_file: str, remembered: int = R
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         aligner = _aligner(first_file, second_file, remembered)
         for texts in batches:
-            groups, firsts, seconds, links = zip(*(aligner.align(text.as_py() or "") for text in texts))
+            groups, firsts, seconds, links = zip(*aligner.align_all(text.as_py() or "" for text in texts))
             columns = [pa.array(groups, pa.string()), pa.array(firsts, pa.int64()), pa.array(seconds, pa.int64()), _lists(links)]
             yield pa.StructArray.from_arrays(columns, ["groups", "n_first", "n_second", "links"])
 
@@ -202,7 +207,7 @@ def _digests(first_file: str, second_file: str, remembered: int):
         for batch in batches:
             for start in range(0, len(batch), BATCH):
                 part = batch.slice(start, BATCH)
-                found = ((groups and hashlib.sha256(groups.encode()).hexdigest(), *rest) for groups, *rest in (aligner.align(text.as_py() or "") for text in part.column("text")))
+                found = ((groups and hashlib.sha256(groups.encode()).hexdigest(), *rest) for groups, *rest in aligner.align_all(text.as_py() or "" for text in part.column("text")))
                 digests, firsts, seconds, links = zip(*found)
                 numbers = [pa.array(values, pa.int64()) for values in (firsts, seconds, [len(pairs) // 8 for pairs in links])]
                 packed = pa.array([pairs and pack(np.frombuffer(pairs, np.int64)) for pairs in links], pa.binary())

@@ -161,6 +161,20 @@ def test_links_of_texts_are_saved_packed(documents, workdir, monkeypatch):
     assert 0 < links.nbytes < 4 * sum(row.n_links for row in found.collect())
 
 
+def test_new_words_of_many_texts_are_aligned_together(monkeypatch):
+    aligner = token_align.Aligner(tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"), 1 << 24)
+    monkeypatch.setattr(token_align, "_aligner", lambda *settings: aligner)
+    calls, encode = [], aligner.second.encode
+    monkeypatch.setattr(aligner.second, "encode", lambda *args, **settings: calls.append(1) or encode(*args, **settings))
+    made_up = [f"mill{n} corn{n}, ▁river{n}" if n % 50 == 0 else f"mill{n} corn{n},  river{n}\n" for n in range(200)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(200)), "text": made_up})
+    (found,) = token_align._digests("", "", 0)(iter([batch]))
+    assert len(calls) < 10
+    wanted = [brute_alignment(text, aligner) for text in made_up]
+    assert found.column("n_a").to_pylist() == [n_a for _, n_a, _, _ in wanted]
+    assert found.column("groups_sha256").to_pylist() == [groups and hashlib.sha256(groups.encode()).hexdigest() for groups, *_ in wanted]
+
+
 def test_alignment_of_random_signs_with_a_small_memory():
     aligner = token_align.Aligner(tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"), 20_000)
     signs, rng = [*"abc ABC  019.,'!-\n\t", "the", "ing", "'s", "é", "ß", "日", "😀", "👩‍🚀", "　", "\x1c", "<s>", "<0x0A>", "²", "क्", "▁"], random.Random(2)
